@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventfold.functions.time import ingest_time
+from eventfold.functions.time import epoch_ms_to_timestamp, ingest_time
 from eventfold.operators import parsing, views
 from eventfold.schemas import PEOPLE_TUPLE
 from eventfold.session import scratch_path
@@ -33,11 +33,17 @@ def _stu_columns() -> dict[str, Column]:
     return {"id": F.col("f0"), "name": F.col("f1"), "age": F.col("f2")}
 
 
-def stu_view(lines: DataFrame, mode: str = "reject", rowtime: Column | None = None) -> DataFrame:
-    """Parsed tuple, computed ``id, name, age``, then ``rowtime`` (ingest time by default)."""
-    parsed = parsing.parse_people(lines, mode)
+def stu_view(lines: DataFrame, mode: str = "reject", time_column: str | None = None) -> DataFrame:
+    """Parsed tuple, computed ``id, name, age``, then ``rowtime`` last.
+
+    ``rowtime`` is the ingest time, or with ``time_column`` that column's
+    epoch milliseconds as a timestamp (the record's own time).
+    """
+    keep = [time_column] if time_column else []
+    parsed = parsing.parse_people(lines, mode, keep=keep)
     view = views.with_computed_columns(parsed, _stu_columns())
-    return views.with_rowtime(view, rowtime if rowtime is not None else ingest_time())
+    rowtime = epoch_ms_to_timestamp(time_column) if time_column else ingest_time()
+    return views.with_rowtime(view, rowtime).drop(*keep)
 
 
 def register_stu(spark: SparkSession, tables_dir: str, mode: str = "reject") -> DataFrame:

@@ -75,3 +75,13 @@ SELECT guid, sessionId, count(*) AS events, count(DISTINCT eventId) AS distinct_
        CAST(sum(eventTime) AS BIGINT) AS total_duration
 FROM good GROUP BY guid, sessionId
 """
+
+JSON_ENCODE_SQL = SESSION_DECODE_CTE + """
+SELECT guid, sessionId, eventId, eventTime,
+       '{' || concat_ws(',',
+         CASE WHEN guid IS NOT NULL THEN '"guid":' || guid END,
+         CASE WHEN sessionId IS NOT NULL THEN '"sessionId":' || to_json(sessionId) END,
+         CASE WHEN eventId IS NOT NULL THEN '"eventId":' || to_json(eventId) END,
+         CASE WHEN eventTime IS NOT NULL THEN '"eventTime":' || eventTime END) || '}' AS payload
+FROM good
+"""
