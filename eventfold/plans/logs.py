@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from eventfold.functions import text as X
 from eventfold.operators import analytics, changes, dedup, nested
+from eventfold.schemas import EVENT_LOG, LOG_RECORD
 from eventfold.session import scratch_path
 from eventfold.sinks import files
 from eventfold.sources.logs import decode_events, decode_log
@@ -234,3 +235,14 @@ FROM (SELECT *, row_number() OVER (PARTITION BY topic, "partition", key ORDER BY
       FROM log_records WHERE key IS NOT NULL)
 WHERE rn = 1 AND value IS NOT NULL
 """
+
+
+def events_from_record_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Event logs read back from stored message-log records (the inbound layout).
+
+    Each record is decoded with the log rules; the result holds the five
+    payload columns and ``record_time``, the record's own timestamp.
+    """
+    records = spark.read.schema(LOG_RECORD).parquet(folder)
+    decoded = decode_events(records, keep=[], record_time="record_time")
+    return decoded.select(*EVENT_LOG.names, "record_time")
