@@ -32,9 +32,19 @@ from eventfold.streaming.runner import use_rocksdb_state
 
 POSITION = ["topic", "partition", "offset"]
 
-# Distinct-count estimates use HyperLogLog++ with 1% relative standard
-# deviation: fixed-size state per group, whatever the number of users.
-APPROX_RSD = 0.01
+# Distinct counts are estimated with HyperLogLog sketches of 2^14 buckets
+# (about 0.8% relative standard error; exact while a group has few values).
+# The state per group is one compact binary sketch of at most a few
+# kilobytes, whatever the number of distinct values.
+SKETCH_LG_K = 14
+
+
+def _sketch(col: str):
+    return F.hll_sketch_agg(F.col(col), SKETCH_LG_K)
+
+
+def _estimate(sketch: str, name: str):
+    return F.hll_sketch_estimate(F.col(sketch)).alias(name)
 
 
 @dataclass
@@ -68,9 +78,10 @@ def session_totals(spark: SparkSession, lines: DataFrame, out: str, checkpoint:
 
 def _dwell(actions: DataFrame, approx_users: bool) -> DataFrame:
     aggs = [F.count(F.lit(1)).alias("actions"), F.sum("actionStaylong").alias("total_stay")]
-    if approx_users:
-        aggs.append(F.approx_count_distinct("guid", APPROX_RSD).alias("users_approx"))
-    return actions.groupBy("channel", "eventId").agg(*aggs)
+    if not approx_users:
+        return actions.groupBy("channel", "eventId").agg(*aggs)
+    agg = actions.groupBy("channel", "eventId").agg(*aggs, _sketch("guid").alias("_users"))
+    return agg.select("channel", "eventId", "actions", "total_stay", _estimate("_users", "users_approx"))
 
 
 def channel_dwell(spark: SparkSession, lines: DataFrame, out: str, checkpoint: str, approx_users: bool = False) -> StreamJob:
@@ -92,10 +103,13 @@ def daily_active_users_approx(spark: SparkSession, logs: DataFrame, out: str, ch
     dated = logs.select(epoch_ms_to_utc_date("timeStamp").alias("event_date"), "guid", "sessionId")
     agg = dated.groupBy("event_date").agg(
         F.count(F.lit(1)).alias("events"),
-        F.approx_count_distinct("guid", APPROX_RSD).alias("users_approx"),
-        F.approx_count_distinct("sessionId", APPROX_RSD).alias("sessions_approx"),
+        _sketch("guid").alias("_users"),
+        _sketch("sessionId").alias("_sessions"),
+    )
+    estimates = agg.select(
+        "event_date", "events", _estimate("_users", "users_approx"), _estimate("_sessions", "sessions_approx")
     )
-    return _changes_job(spark, agg, out, checkpoint, ["event_date"])
+    return _changes_job(spark, estimates, out, checkpoint, ["event_date"])
 
 
 def hourly_event_counts(spark: SparkSession, logs: DataFrame, out: str, checkpoint: str) -> StreamJob:

@@ -7,6 +7,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
+# Commit only the changes of each batch, not a full state snapshot.
+CHANGELOG_CONF = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
@@ -17,6 +19,7 @@ def use_rocksdb_state(spark: SparkSession) -> None:
     provider it was created with.
     """
     spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB_PROVIDER)
+    spark.conf.set(CHANGELOG_CONF, "true")
 
 
 def run_available(writer: DataStreamWriter, timeout_s: float = 900.0, name: str | None = None) -> None:
