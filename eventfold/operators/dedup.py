@@ -24,9 +24,11 @@ def drop_exact_repeats(df: DataFrame) -> DataFrame:
     maps = [f.name for f in df.schema.fields if isinstance(f.dataType, T.MapType)]
     if not maps:
         return df.dropDuplicates()
-    keyed = df.select("*", *[map_fingerprint(m).alias(f"_fp_{m}") for m in maps])
-    key_cols = [c for c in df.columns if c not in maps] + [f"_fp_{m}" for m in maps]
-    return keyed.dropDuplicates(key_cols).select(*df.columns)
+    # Only the sorted entries cross the shuffle; each map is rebuilt from them,
+    # so a map's data is shuffled once, not twice.
+    keyed = df.select(*[map_fingerprint(c).alias(c) if c in maps else F.col(c) for c in df.columns])
+    distinct = keyed.dropDuplicates()
+    return distinct.select(*[F.map_from_entries(c).alias(c) if c in maps else F.col(c) for c in df.columns])
 
 
 def one_per_key(df: DataFrame, keys: list[str]) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventfold.functions.time import epoch_ms_to_timestamp, ingest_time
-from eventfold.operators import parsing, views
+from eventfold.operators import parsing, udfs, views
 from eventfold.schemas import PEOPLE_TUPLE
 from eventfold.session import scratch_path
 from eventfold.sinks import files
@@ -142,6 +142,17 @@ def stu_csv_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return files.read_csv(spark, path, ID_NAME_AGE)
 
 
+def people_by_user_function(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The people tuple (f0, f1, f2) from a Python function with a declared result type.
+
+    The typed-map form of the strict parse, for pipelines whose per-line
+    logic is a user function; bad lines are dropped. Same rows as the
+    column-expression parse, which is the faster path.
+    """
+    lines = read_table(spark, tables_dir, "people_lines")
+    return udfs.typed_map(lines, udfs.parse_person, PEOPLE_TUPLE, ["value"])
+
+
 # Reference SQL (DuckDB) for the strict parse: split on every comma after
 # removing trailing commas; fields 0 and 2 are signed ASCII integers in range.
 PEOPLE_PARSE_CTE = r"""
@@ -159,6 +170,7 @@ WITH split AS (
 """
 
 STU_SELECT_COLUMNS_SQL = PEOPLE_PARSE_CTE + "SELECT id, name, age FROM parsed"
+PEOPLE_TUPLE_SQL = PEOPLE_PARSE_CTE + "SELECT id AS f0, name AS f1, age AS f2 FROM parsed"
 STU_SELECT_ALIAS_SQL = PEOPLE_PARSE_CTE + "SELECT name, id, age FROM parsed"
 STU_POSITIONAL_VIEW_SQL = PEOPLE_PARSE_CTE + "SELECT id, name, age FROM parsed"
 STU_TO_TYPED_RECORDS_SQL = PEOPLE_PARSE_CTE + "SELECT name AS f0, id AS f1, age AS f2 FROM parsed"

@@ -24,6 +24,7 @@ CASES = [
     (people.stu_to_typed_records, people.STU_TO_TYPED_RECORDS_SQL),
     (people.stu_csv_round_trip, people.STU_CSV_SINK_SQL),
     (people.people_line_rejects, people.PEOPLE_LINE_REJECTS_SQL),
+    (people.people_by_user_function, people.PEOPLE_TUPLE_SQL),
 ]
 
 
@@ -104,3 +105,11 @@ def test_fail_mode_stops_on_first_bad_line(spark):
     lines = spark.createDataFrame([("1,a,2",), ("1,a, 2",)], "value string")
     with pytest.raises(Exception, match="invalid people line"):
         parsing.parse_people(lines, mode="fail").select("f0").collect()
+
+
+def test_user_function_parse_agrees_on_edge_lines(spark):
+    from eventfold.operators import udfs
+
+    for value, want in EDGE_LINES:
+        got = udfs.parse_person(value)
+        assert (got if got is not None else "rejected") == (want if isinstance(want, tuple) else "rejected"), value
