@@ -1,9 +1,10 @@
 """Parse raw text lines into typed rows, with a quarantine for bad lines.
 
-Each parser adds a ``reason`` column (null for a good line) in one projection
-and then splits on it, so a line is read and split once. Every check lives in
-a filter, never only in a projected column: column pruning cannot skip a
-check for a column that a later query does not read.
+Each parser computes the parsed fields and a ``reason`` (null for a good
+line) together, and keeps or quarantines the line on it in the same step
+(``select_where``), so a line is split and checked once. The check decides
+which rows exist, so column pruning cannot skip it for a column that a
+later query does not read.
 
 Modes:
 
@@ -18,46 +19,38 @@ from pyspark.sql import functions as F
 
 from eventfold.functions import json as J
 from eventfold.functions import text as X
+from eventfold.operators.rows import select_where
 from eventfold.schemas import SESSION_EVENT
 
-REASON = "_reason"
-
-
-def _apply_mode(df: DataFrame, mode: str, label: str) -> DataFrame:
+def _keep_condition(reason: Column, mode: str, label: str) -> Column:
     if mode == "reject":
-        return df.where(F.col(REASON).isNull())
+        return reason.isNull()
     if mode == "fail":
-        bad = F.raise_error(F.concat(F.lit(f"invalid {label} ("), F.col(REASON), F.lit("): "), F.col("value")))
-        return df.where(F.when(F.col(REASON).isNull(), F.lit(True)).otherwise(bad))
+        bad = F.raise_error(F.concat(F.lit(f"invalid {label} ("), reason, F.lit("): "), F.col("value")))
+        return F.when(reason.isNull(), F.lit(True)).otherwise(bad)
     raise ValueError(f"mode must be 'reject' or 'fail', not {mode!r}")
 
 
-def _rejects(df: DataFrame, keep: list[str]) -> DataFrame:
-    return df.where(F.col(REASON).isNotNull()).select(*keep, F.col(REASON).alias("reason"))
+def _rejects(staged: DataFrame, reason: Column, keep: list[str]) -> DataFrame:
+    return select_where(staged, [*[F.col(c) for c in keep], reason.alias("reason")], reason.isNotNull())
 
 
 # --- delimited people lines: "id,name,age" -------------------------------------
 
 
-def _people_checked(lines: DataFrame) -> DataFrame:
+def _people_checked(lines: DataFrame) -> tuple[DataFrame, list[Column], Column]:
+    """The split line, and the parsed fields followed by the first failing rule."""
     fields = X.split_fields("value", ",", drop_trailing_empty=True)
     staged = lines.select("*", fields.alias("_fields"))
-    f0 = X.field(F.col("_fields"), 0)
-    f2 = X.field(F.col("_fields"), 2)
-    id_val = X.parse_int_strict(f0, "int")
-    age_val = X.parse_int_strict(f2, "int")
+    fs = F.col("_fields")
+    id_val = X.parse_int_strict(X.field(fs, 0), "int")
+    age_val = X.parse_int_strict(X.field(fs, 2), "int")
     reason = (
-        F.when(F.size("_fields") < 3, F.lit("too_few_fields"))
+        F.when(F.size(fs) < 3, F.lit("too_few_fields"))
         .when(id_val.isNull(), F.lit("bad_id"))
         .when(age_val.isNull(), F.lit("bad_age"))
     )
-    return staged.select(
-        "*",
-        id_val.alias("f0"),
-        X.field(F.col("_fields"), 1).alias("f1"),
-        age_val.alias("f2"),
-        reason.alias(REASON),
-    ).drop("_fields")
+    return staged, [id_val.alias("f0"), X.field(fs, 1).alias("f1"), age_val.alias("f2")], reason
 
 
 def parse_people(lines: DataFrame, mode: str = "reject", keep: list[str] | None = None) -> DataFrame:
@@ -68,8 +61,9 @@ def parse_people(lines: DataFrame, mode: str = "reject", keep: list[str] | None
     signed ASCII integers in 32-bit range. Extra fields are ignored and an
     empty name is kept. ``keep`` names input columns to carry along.
     """
-    checked = _apply_mode(_people_checked(lines), mode, "people line")
-    return checked.select(*(keep or []), "f0", "f1", "f2")
+    staged, values, reason = _people_checked(lines)
+    carried = [F.col(c) for c in (keep or [])]
+    return select_where(staged, [*carried, *values], _keep_condition(reason, mode, "people line"))
 
 
 def people_rejects(lines: DataFrame) -> DataFrame:
@@ -77,14 +71,14 @@ def people_rejects(lines: DataFrame) -> DataFrame:
 
     Reasons: ``too_few_fields``, ``bad_id``, ``bad_age``.
     """
-    keep = [c for c in lines.columns]
-    return _rejects(_people_checked(lines), keep)
+    staged, _, reason = _people_checked(lines)
+    return _rejects(staged, reason, list(lines.columns))
 
 
 # --- CSV user actions: "guid,actionTime,eventId,actionStaylong[,channel]" ---------
 
 
-def _actions_checked(lines: DataFrame) -> DataFrame:
+def _actions_checked(lines: DataFrame) -> tuple[DataFrame, list[Column], Column]:
     staged = lines.select("*", X.split_fields("value", ",").alias("_fields"))
     fs = F.col("_fields")
     guid = X.parse_int_strict(X.field(fs, 0), "bigint")
@@ -93,15 +87,13 @@ def _actions_checked(lines: DataFrame) -> DataFrame:
     reason = F.when(F.size(fs) < 4, F.lit("too_few_fields")).when(
         guid.isNull() | at.isNull() | stay.isNull(), F.lit("bad_number")
     )
-    return staged.select(
-        "*",
+    return staged, [
         guid.alias("guid"),
         at.alias("actionTime"),
         X.empty_to_null(X.field(fs, 2)).alias("eventId"),
         stay.alias("actionStaylong"),
         X.empty_to_null(X.field(fs, 4)).alias("channel"),
-        reason.alias(REASON),
-    ).drop("_fields")
+    ], reason
 
 
 ACTION_COLUMNS = ["guid", "actionTime", "eventId", "actionStaylong", "channel"]
@@ -116,17 +108,25 @@ def parse_actions(lines: DataFrame, mode: str = "reject") -> DataFrame:
     channel, is null; text keeps its case and spaces. Fields after the fifth
     are ignored.
     """
-    return _apply_mode(_actions_checked(lines), mode, "action line").select(*ACTION_COLUMNS)
+    staged, values, reason = _actions_checked(lines)
+    return select_where(staged, values, _keep_condition(reason, mode, "action line"))
 
 
 def action_rejects(lines: DataFrame) -> DataFrame:
     """Lines the action parser rejects: ``too_few_fields`` or ``bad_number``."""
-    return _rejects(_actions_checked(lines), ["value"])
+    staged, _, reason = _actions_checked(lines)
+    return _rejects(staged, reason, ["value"])
 
 
 # --- JSON session events ------------------------------------------------------
 
 
+def _session_staged(lines: DataFrame, text_col: str) -> tuple[DataFrame, Column, list[Column]]:
+    parsed = lines.select(F.col(text_col).alias("_text"), J.parse_object(F.col(text_col)).alias("_v"))
+    ok, values = J.strict_fields(F.col("_v"), SESSION_EVENT)
+    return parsed, ok, values
+
+
 def decode_session_events(lines: DataFrame, text_col: str = "value") -> DataFrame:
     """JSON lines to ``guid, sessionId, eventId, eventTime, corrupt_record``.
 
@@ -134,14 +134,17 @@ def decode_session_events(lines: DataFrame, text_col: str = "value") -> DataFram
     JSON null or of their type (eventTime a 32-bit JSON integer). Any other
     line gives four nulls and keeps its text whole in ``corrupt_record``.
     """
-    parsed = lines.select(F.col(text_col).alias("_text"), J.parse_object(F.col(text_col)).alias("_v"))
-    ok, values = J.strict_fields(F.col("_v"), SESSION_EVENT)
+    parsed, ok, values = _session_staged(lines, text_col)
     return parsed.select(*values, F.when(~ok, F.col("_text")).alias("corrupt_record"))
 
 
-def well_formed(decoded: DataFrame) -> DataFrame:
-    return decoded.where(F.col("corrupt_record").isNull()).drop("corrupt_record")
+def well_formed_session_events(lines: DataFrame, text_col: str = "value") -> DataFrame:
+    """Only the well-formed lines, decoded; each line is parsed once."""
+    parsed, ok, values = _session_staged(lines, text_col)
+    return select_where(parsed, values, ok)
 
 
-def is_blank(c: Column) -> Column:
-    return F.trim(c) == F.lit("")
+def corrupt_session_lines(lines: DataFrame, text_col: str = "value") -> DataFrame:
+    """Only the lines that are not well formed, whole, as ``value``."""
+    parsed, ok, _ = _session_staged(lines, text_col)
+    return select_where(parsed, [F.col("_text").alias("value")], ~ok)

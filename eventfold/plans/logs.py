@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventfold.functions import text as X
-from eventfold.operators import analytics, changes, dedup, nested
+from eventfold.operators import analytics, changes, nested
 from eventfold.schemas import EVENT_LOG, LOG_RECORD
 from eventfold.session import scratch_path
 from eventfold.sinks import files
-from eventfold.sources.logs import decode_events, decode_log
+from eventfold.sources.logs import decode_log, malformed, ok_events
 from eventfold.sources.tables import read_table
 
 POSITION = ["topic", "partition", "offset"]
@@ -40,9 +40,16 @@ def log_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.select(*POSITION, "position", "header_key", X.utf8_text("_hv").alias("header_value"))
 
 
+def drop_redelivered(records: DataFrame) -> DataFrame:
+    """One record per log position. Redelivered copies of a position are
+    identical whole rows, so removing exact repeats keeps exactly one; as a
+    grouping on whole rows it needs no per-column aggregate buffers."""
+    return records.distinct()
+
+
 def log_records_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One record per log position, all columns unchanged."""
-    return dedup.one_per_key(log_records(spark, tables_dir), POSITION)
+    return drop_redelivered(log_records(spark, tables_dir))
 
 
 def log_partition_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,10 +92,10 @@ def log_partition_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarantine(records: DataFrame) -> DataFrame:
     """Malformed records once per position: topic, partition, offset, key text and
     raw_value, the value bytes as text with invalid UTF-8 replaced by U+FFFD."""
-    with_raw = records.select("*", X.utf8_text_replacing_invalid("value").alias("raw_value"))
-    decoded = decode_log(with_raw, extra=["raw_value"])
-    bad = decoded.where(F.col("status") == F.lit("malformed")).select(*POSITION, "key", "raw_value")
-    return dedup.one_per_key(bad, POSITION)
+    once = drop_redelivered(records.select(*POSITION, "key", "value"))
+    columns = [*[F.col(c) for c in POSITION], X.utf8_text("key").alias("key"),
+               X.utf8_text_replacing_invalid("value").alias("raw_value")]
+    return malformed(once, columns)
 
 
 def log_malformed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -98,9 +105,9 @@ def log_malformed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def decoded_ok_once(records: DataFrame) -> DataFrame:
-    """Well-formed decoded records, one per log position."""
-    ok = decode_events(records).where(F.col("status") == F.lit("ok")).drop("status")
-    return dedup.one_per_key(ok, POSITION)
+    """Well-formed decoded records, one per log position: positions are
+    de-duplicated on the raw records first, so each is decoded once."""
+    return ok_events(drop_redelivered(records.select(*POSITION, "value")))
 
 
 def log_to_session_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -244,5 +251,4 @@ def events_from_record_files(spark: SparkSession, folder: str) -> DataFrame:
     payload columns and ``record_time``, the record's own timestamp.
     """
     records = spark.read.schema(LOG_RECORD).parquet(folder)
-    decoded = decode_events(records, keep=[], record_time="record_time")
-    return decoded.select(*EVENT_LOG.names, "record_time")
+    return ok_events(records, keep=[], record_time="record_time").select(*EVENT_LOG.names, "record_time")

@@ -16,7 +16,7 @@ def json_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def well_formed_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return parsing.well_formed(json_decode(spark, tables_dir))
+    return parsing.well_formed_session_events(read_table(spark, tables_dir, "session_event_lines"))
 
 
 def json_encode(spark: SparkSession, tables_dir: str) -> DataFrame:

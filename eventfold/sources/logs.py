@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 from eventfold.functions import json as J
 from eventfold.functions import text as X
 from eventfold.functions.time import no_time_to_null
+from eventfold.operators.rows import select_where
 from eventfold.schemas import EVENT_LOG
 
-ENVELOPE = ["topic", "partition", "offset", "timestamp", "timestampType"]
+POSITION = ["topic", "partition", "offset"]
 PAYLOAD = [f.name for f in EVENT_LOG.fields]
 
 
-def _payload_status(records: DataFrame, payload_schema) -> tuple[DataFrame, Column, list[Column]]:
+def _payload_status(records: DataFrame, payload_schema) -> tuple[DataFrame, Column, Column, list[Column]]:
     """Parse each value once (a separate projection, so it is not re-parsed per field)."""
     text = F.col("value").cast("string")
     staged = records.select("*", F.when(F.is_valid_utf8(text), J.parse_object(text)).alias("_v"))
@@ -31,7 +32,7 @@ def _payload_status(records: DataFrame, payload_schema) -> tuple[DataFrame, Colu
         .when(ok, F.lit("ok"))
         .otherwise(F.lit("malformed"))
     )
-    return staged, status, values
+    return staged, ok, status, values
 
 
 def decode_log(records: DataFrame, payload_schema=EVENT_LOG, extra: list[str] | None = None) -> DataFrame:
@@ -48,7 +49,7 @@ def decode_log(records: DataFrame, payload_schema=EVENT_LOG, extra: list[str] |
     The envelope ``timestamp`` and the payload ``timeStamp`` differ only in
     case; jobs that go on to reference columns should use ``decode_events``.
     """
-    staged, status, values = _payload_status(records, payload_schema)
+    staged, _, status, values = _payload_status(records, payload_schema)
     return staged.select(
         "topic",
         "partition",
@@ -78,12 +79,33 @@ def decode_events(
     record timestamp is kept only under the name given as ``record_time``
     ("no time" as null), so it cannot clash with a payload field.
     """
-    keep = keep if keep is not None else ["topic", "partition", "offset"]
-    staged, status, values = _payload_status(records, payload_schema)
+    keep = keep if keep is not None else POSITION
+    staged, _, status, values = _payload_status(records, payload_schema)
     times = [no_time_to_null("timestamp").alias(record_time)] if record_time else []
     return staged.select(*keep, *times, status.alias("status"), *values)
 
 
+def ok_events(
+    records: DataFrame,
+    keep: list[str] | None = None,
+    record_time: str | None = None,
+    payload_schema=EVENT_LOG,
+) -> DataFrame:
+    """Only the well-formed records, decoded: ``keep`` columns, ``record_time``
+    if named, and the payload. Each payload is parsed once; tombstones and
+    malformed records give no row."""
+    keep = keep if keep is not None else POSITION
+    staged, ok, _, values = _payload_status(records, payload_schema)
+    times = [no_time_to_null("timestamp").alias(record_time)] if record_time else []
+    return select_where(staged, [*[F.col(c) for c in keep], *times, *values], ok)
+
+
+def malformed(records: DataFrame, columns: list[Column], payload_schema=EVENT_LOG) -> DataFrame:
+    """``columns`` of the records whose value is present but cannot be decoded."""
+    staged, ok, _, _ = _payload_status(records, payload_schema)
+    return select_where(staged, columns, F.col("value").isNotNull() & ~ok)
+
+
 def encode_log(
     df: DataFrame,
     topic: str,

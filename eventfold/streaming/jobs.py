@@ -27,7 +27,7 @@ from eventfold.operators import analytics, changes, parsing, views
 from eventfold.plans.people import stu_view
 from eventfold.schemas import EVENT_LOG, SESSION_EVENT, USER_ACTION
 from eventfold.sinks import streams as S
-from eventfold.sources.logs import decode_events, encode_log
+from eventfold.sources.logs import encode_log, malformed, ok_events
 from eventfold.streaming.runner import use_rocksdb_state
 
 POSITION = ["topic", "partition", "offset"]
@@ -68,7 +68,7 @@ def word_counts(spark: SparkSession, lines: DataFrame, out: str, checkpoint: str
 
 def session_totals(spark: SparkSession, lines: DataFrame, out: str, checkpoint: str) -> StreamJob:
     """Running events and duration per (guid, sessionId) of streamed JSON session events."""
-    events = parsing.well_formed(parsing.decode_session_events(lines))
+    events = parsing.well_formed_session_events(lines)
     agg = events.groupBy("guid", "sessionId").agg(
         F.count(F.lit(1)).alias("events"),
         F.sum(F.col("eventTime").cast("bigint")).alias("total_duration"),
@@ -205,9 +205,8 @@ def actions_by_date(spark: SparkSession, lines: DataFrame, out: str, checkpoint:
 
 def session_events_ingest(spark: SparkSession, lines: DataFrame, out: str, checkpoint: str) -> StreamJob:
     """Well-formed JSON session events to a Parquet table; malformed lines, whole, to a quarantine."""
-    decoded = parsing.decode_session_events(lines)
-    good = parsing.well_formed(decoded)
-    bad = decoded.where(F.col("corrupt_record").isNotNull()).select(F.col("corrupt_record").alias("value"))
+    good = parsing.well_formed_session_events(lines)
+    bad = parsing.corrupt_session_lines(lines)
     writers = [
         S.append_files(good, f"{out}/table", f"{checkpoint}/table"),
         S.append_files(bad, f"{out}/quarantine", f"{checkpoint}/quarantine"),
@@ -246,20 +245,9 @@ def log_to_parquet_by_date(spark: SparkSession, records: DataFrame, out: str, ch
     tombstones are skipped.
     """
     use_rocksdb_state(spark)
-    decoded = decode_events(records)
-    good = (
-        decoded.where(F.col("status") == F.lit("ok"))
-        .drop("status")
-        .dropDuplicates(POSITION)
-        .withColumn("dt", epoch_ms_to_utc_date("timeStamp"))
-    )
-    raw = records.select(*POSITION, X.utf8_text_replacing_invalid("value").alias("raw_value"), "value", "timestamp")
-    bad = (
-        decode_events(raw, keep=[*POSITION, "raw_value"])
-        .where(F.col("status") == F.lit("malformed"))
-        .select(*POSITION, "raw_value")
-        .dropDuplicates(POSITION)
-    )
+    once = records.select(*POSITION, "value").dropDuplicates(POSITION)
+    good = ok_events(once).withColumn("dt", epoch_ms_to_utc_date("timeStamp"))
+    bad = malformed(once, [*[F.col(c) for c in POSITION], X.utf8_text_replacing_invalid("value").alias("raw_value")])
     writers = [
         S.append_files(good, f"{out}/table", f"{checkpoint}/table", partition_by=["dt"]),
         S.append_files(bad, f"{out}/quarantine", f"{checkpoint}/quarantine"),

@@ -88,4 +88,16 @@ def test_scans_read_only_needed_columns(spark, tables):
 
 def test_stu_select_columns_still_checks_every_field(spark, tables):
     plan = plan_of(people.select_columns_from_stu(spark, tables))
-    assert "Filter" in plan and "rlike" in plan.lower()
+    assert "Generate" in plan and plan.lower().count("rlike") >= 2
+
+
+def _quarantine(spark, tables):
+    return logs.quarantine(read_table(spark, tables, "log_records"))
+
+
+@pytest.mark.parametrize(
+    "job", [logs.log_to_session_totals, _quarantine, sessions.session_totals], ids=lambda j: j.__name__
+)
+def test_payloads_are_parsed_once(spark, tables, job):
+    plan = plan_of(job(spark, tables))
+    assert plan.count("parseJson(") == 1
