@@ -18,6 +18,9 @@ KEEP = "_keep"
 
 def select_where(df: DataFrame, columns: list[Column], condition: Column) -> DataFrame:
     """``df.select(*columns).where(condition)`` with every expression evaluated once per row."""
-    row = F.struct(*columns, F.coalesce(condition, F.lit(False)).alias(KEEP))
-    kept = F.filter(F.array(row), lambda r: r[KEEP])
-    return df.select(F.inline(kept)).drop(KEEP)
+    # Columns and check in one projection, where generated code computes
+    # shared subexpressions once; the generator then only unpacks plain
+    # column references into a zero- or one-element array.
+    staged = df.select(*columns, F.coalesce(condition, F.lit(False)).alias(KEEP))
+    row = F.struct(*[F.col(c) for c in staged.columns])
+    return staged.select(F.inline(F.filter(F.array(row), lambda r: r[KEEP]))).drop(KEEP)

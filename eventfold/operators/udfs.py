@@ -23,28 +23,37 @@ def typed_map(df: DataFrame, fn: Callable, result: T.StructType, inputs: list[st
     return mapped.where(F.col("_out").isNotNull()).select("_out.*")
 
 
-_SIGNED_DIGITS = re.compile(r"[+-]?[0-9]+")
-INT_MIN, INT_MAX = -(2**31), 2**31 - 1
-
-
-def _strict_int(text: str) -> int | None:
-    if not _SIGNED_DIGITS.fullmatch(text):
-        return None
-    value = int(text)
-    return value if INT_MIN <= value <= INT_MAX else None
-
-
-def parse_person(line: str | None) -> tuple[int, str, int] | None:
-    """``id,name,age`` as (int, str, int): split on every comma, trailing empty
-    fields dropped, signed ASCII integers in 32-bit range; None for a bad line."""
-    if line is None:
-        return None
-    fields = line.split(",")
-    while fields and fields[-1] == "":
-        fields.pop()
-    if len(fields) < 3:
-        return None
-    pid, age = _strict_int(fields[0]), _strict_int(fields[2])
-    if pid is None or age is None:
-        return None
-    return pid, fields[1], age
+def make_person_parser() -> Callable[[str | None], tuple[int, str, int] | None]:
+    """A self-contained parser of ``id,name,age`` lines.
+
+    Built inside this factory so that it is shipped to the Python workers by
+    value, with nothing to import there.
+    """
+    signed_digits = re.compile(r"[+-]?[0-9]+")
+    int_min, int_max = -(2**31), 2**31 - 1
+
+    def strict_int(text: str) -> int | None:
+        if not signed_digits.fullmatch(text):
+            return None
+        value = int(text)
+        return value if int_min <= value <= int_max else None
+
+    def parse_person(line: str | None) -> tuple[int, str, int] | None:
+        """Split on every comma, drop trailing empty fields, signed ASCII
+        integers in 32-bit range; None for a bad line."""
+        if line is None:
+            return None
+        fields = line.split(",")
+        while fields and fields[-1] == "":
+            fields.pop()
+        if len(fields) < 3:
+            return None
+        pid, age = strict_int(fields[0]), strict_int(fields[2])
+        if pid is None or age is None:
+            return None
+        return pid, fields[1], age
+
+    return parse_person
+
+
+parse_person = make_person_parser()
