@@ -67,17 +67,41 @@ def strict_fields(v: Column, schema: T.StructType) -> tuple[Column, list[Column]
     declared JSON types; ``values`` are the extracted columns, named as the
     schema's fields and null wherever ``ok`` is false.
     """
-    ok = v.isNotNull() & _json_type(v).startswith("OBJECT<")
+    ok = _is_object(v)
     values = []
-    for f in schema.fields:
-        fv = F.variant_get(v, _path(f.name), "variant")
-        f_ok, f_val = _typed(fv, f.dataType)
+    for name, f_ok, f_val in _field_checks(v, schema):
         ok = ok & f_ok
-        values.append((f.name, f_val))
+        values.append((name, f_val))
     ok = F.coalesce(ok, F.lit(False))
     return ok, [F.when(ok, val).alias(name) for name, val in values]
 
 
+def _is_object(v: Column) -> Column:
+    return v.isNotNull() & _json_type(v).startswith("OBJECT<")
+
+
+def _field_checks(v: Column, schema: T.StructType) -> list[tuple[str, Column, Column]]:
+    checks = []
+    for f in schema.fields:
+        fv = F.variant_get(v, _path(f.name), "variant")
+        f_ok, f_val = _typed(fv, f.dataType)
+        checks.append((f.name, f_ok, f_val))
+    return checks
+
+
+def first_failure(v: Column, schema: T.StructType) -> Column:
+    """Why a parsed payload is rejected, or null when it is well formed.
+
+    ``not_json`` (not valid JSON, including blank text), ``not_object`` (valid
+    JSON of another kind), else ``bad_<field>`` for the first declared field
+    whose value has the wrong JSON type or is out of range.
+    """
+    reason = F.when(v.isNull(), F.lit("not_json")).when(~_is_object(v), F.lit("not_object"))
+    for name, f_ok, _ in _field_checks(v, schema):
+        reason = reason.when(~F.coalesce(f_ok, F.lit(False)), F.lit(f"bad_{name}"))
+    return reason
+
+
 def to_json_text(cols: list[str], ignore_null_fields: bool = True) -> Column:
     """One JSON object per row; null fields are left out unless asked for."""
     opts = {"ignoreNullFields": "true" if ignore_null_fields else "false"}

@@ -148,3 +148,11 @@ def corrupt_session_lines(lines: DataFrame, text_col: str = "value") -> DataFram
     """Only the lines that are not well formed, whole, as ``value``."""
     parsed, ok, _ = _session_staged(lines, text_col)
     return select_where(parsed, [F.col("_text").alias("value")], ~ok)
+
+
+def session_line_rejects(lines: DataFrame, text_col: str = "value") -> DataFrame:
+    """Lines that are not well-formed session events, unchanged, with the first reason:
+    ``not_json``, ``not_object`` or ``bad_<field>`` (guid, sessionId, eventId, eventTime)."""
+    parsed = lines.select(F.col(text_col).alias("_text"), J.parse_object(F.col(text_col)).alias("_v"))
+    reason = J.first_failure(F.col("_v"), SESSION_EVENT)
+    return select_where(parsed, [F.col("_text").alias("value"), reason.alias("reason")], reason.isNotNull())

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventfold.functions import text as X
-from eventfold.operators import analytics, changes, nested
+from eventfold.operators import analytics, changes, gaps, nested
 from eventfold.schemas import EVENT_LOG, LOG_RECORD
 from eventfold.session import scratch_path
 from eventfold.sinks import files
@@ -89,6 +89,12 @@ def log_partition_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def log_offset_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic and partition, each run of offsets never delivered between the
+    lowest and highest delivered one: gap_start, gap_end, missing."""
+    return gaps.sequence_gaps(log_records(spark, tables_dir), ["topic", "partition"], "offset")
+
+
 def quarantine(records: DataFrame) -> DataFrame:
     """Malformed records once per position: topic, partition, offset, key text and
     raw_value, the value bytes as text with invalid UTF-8 replaced by U+FFFD."""
@@ -236,6 +242,13 @@ SELECT topic, "partition", CAST(sum(copies) AS BIGINT) AS records, count(*) AS p
 FROM p GROUP BY topic, "partition"
 """
 
+LOG_OFFSET_GAPS_SQL = """
+WITH p AS (SELECT DISTINCT topic, "partition", "offset" FROM log_records),
+l AS (SELECT *, lag("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS prev FROM p)
+SELECT topic, "partition", prev + 1 AS gap_start, "offset" - 1 AS gap_end, "offset" - prev - 1 AS missing
+FROM l WHERE "offset" - prev > 1
+"""
+
 KV_SNAPSHOT_SQL = """
 SELECT topic, "partition", decode(key) AS key, decode(value) AS value, "offset"
 FROM (SELECT *, row_number() OVER (PARTITION BY topic, "partition", key ORDER BY "offset" DESC) AS rn

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from eventfold.functions import json as J
 from eventfold.operators import analytics, parsing
 from eventfold.schemas import SESSION_EVENT
+from eventfold.session import scratch_path
+from eventfold.sinks import files
 from eventfold.sources.tables import read_table
 
 
@@ -25,6 +27,13 @@ def json_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
     return events.select("*", J.to_json_text(SESSION_EVENT.names).alias("payload"))
 
 
+def session_event_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantine of session-event lines that do not decode, with the first failing rule,
+    written as a table and returned as stored."""
+    rejects = parsing.session_line_rejects(read_table(spark, tables_dir, "session_event_lines"))
+    return files.write_and_read_back(spark, rejects, scratch_path(spark, "session-rejects"))
+
+
 def session_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per (guid, sessionId): events, distinct event ids, total duration."""
     return analytics.session_totals(well_formed_events(spark, tables_dir))
@@ -39,7 +48,7 @@ WITH valid AS (
 ), raw AS (
   SELECT value, js, json_type(js) = 'OBJECT' AS is_obj FROM valid
 ), typed AS (
-  SELECT value, is_obj,
+  SELECT value, js, is_obj,
     CASE WHEN is_obj THEN json_type(js, '$.guid') END AS t_guid,
     CASE WHEN is_obj THEN json_type(js, '$.sessionId') END AS t_sid,
     CASE WHEN is_obj THEN json_type(js, '$.eventId') END AS t_eid,
@@ -70,6 +79,17 @@ WITH valid AS (
 
 JSON_DECODE_SQL = SESSION_DECODE_CTE + "SELECT * FROM decoded"
 
+SESSION_EVENT_REJECTS_SQL = SESSION_DECODE_CTE + """
+SELECT value,
+       CASE WHEN NOT coalesce(json_valid(value), false) THEN 'not_json'
+            WHEN NOT is_obj THEN 'not_object'
+            WHEN NOT (t_guid IS NULL OR t_guid = 'NULL' OR (t_guid IN ('BIGINT', 'UBIGINT') AND guid_v IS NOT NULL)) THEN 'bad_guid'
+            WHEN NOT (t_sid IS NULL OR t_sid IN ('NULL', 'VARCHAR')) THEN 'bad_sessionId'
+            WHEN NOT (t_eid IS NULL OR t_eid IN ('NULL', 'VARCHAR')) THEN 'bad_eventId'
+            ELSE 'bad_eventTime' END AS reason
+FROM checked WHERE NOT ok
+"""
+
 SESSION_TOTALS_SQL = SESSION_DECODE_CTE + """
 SELECT guid, sessionId, count(*) AS events, count(DISTINCT eventId) AS distinct_events,
        CAST(sum(eventTime) AS BIGINT) AS total_duration

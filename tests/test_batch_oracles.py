@@ -26,6 +26,8 @@ CASES = {
     "log_headers": (logs.log_headers, logs.LOG_HEADERS_SQL),
     "log_records_dedup": (logs.log_records_dedup, logs.LOG_RECORDS_DEDUP_SQL),
     "log_partition_stats": (logs.log_partition_stats, logs.LOG_PARTITION_STATS_SQL),
+    "log_offset_gaps": (logs.log_offset_gaps, logs.LOG_OFFSET_GAPS_SQL),
+    "session_event_rejects": (sessions.session_event_rejects, sessions.SESSION_EVENT_REJECTS_SQL),
     "log_malformed_records": (logs.log_malformed_records, logs.LOG_MALFORMED_RECORDS_SQL),
     "log_to_session_totals": (logs.log_to_session_totals, logs.LOG_TO_SESSION_TOTALS_SQL),
     "kv_snapshot": (logs.kv_snapshot, logs.KV_SNAPSHOT_SQL),

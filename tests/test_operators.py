@@ -157,3 +157,18 @@ def test_score_mean_is_order_independent(spark):
     a = {r.gender: r.avg_score for r in analytics.score_stats(df).collect()}
     b = {r.gender: r.avg_score for r in analytics.score_stats(df.repartition(7)).collect()}
     assert a == b
+
+
+@pytest.mark.parametrize("bits", [1, 2, 3, 16])
+def test_sequence_gaps_match_brute_force(spark, bits):
+    from eventfold.operators.gaps import sequence_gaps
+
+    present = {("a", 0): [0, 1, 2, 5, 6, 7, 8, 15, 16, 17, 30, 30, 31], ("a", 1): [4], ("b", 0): [3, 3, 4, 9]}
+    rows = [(t, p, o) for (t, p), offs in present.items() for o in offs]
+    df = spark.createDataFrame(rows, "topic string, partition int, offset long")
+    got = sorted(tuple(r) for r in sequence_gaps(df, ["topic", "partition"], "offset", bits).collect())
+    want = []
+    for (t, p), offs in present.items():
+        s = sorted(set(offs))
+        want += [(t, p, a + 1, b - 1, b - a - 1) for a, b in zip(s, s[1:]) if b - a > 1]
+    assert got == sorted(want)
