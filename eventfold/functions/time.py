@@ -28,10 +28,6 @@ def epoch_ms_to_utc_date(c: Column | str) -> Column:
     return F.date_from_unix_date(days)
 
 
-def timestamp_to_epoch_ms(c: Column | str) -> Column:
-    return F.unix_millis(_col(c))
-
-
 def ingest_time() -> Column:
     """Wall-clock processing time, truncated to milliseconds.
 

@@ -1,4 +1,4 @@
-"""De-duplication of exact repeats and of redelivered log positions.
+"""De-duplication of exact repeats.
 
 ``dropDuplicates`` becomes a hash aggregate with a partial (map-side) step,
 so a row repeated very often is collapsed inside each task before the
@@ -29,8 +29,3 @@ def drop_exact_repeats(df: DataFrame) -> DataFrame:
     keyed = df.select(*[map_fingerprint(c).alias(c) if c in maps else F.col(c) for c in df.columns])
     distinct = keyed.dropDuplicates()
     return distinct.select(*[F.map_from_entries(c).alias(c) if c in maps else F.col(c) for c in df.columns])
-
-
-def one_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Keep one row per key; for redelivered copies, which are identical, any copy."""
-    return df.dropDuplicates(keys)

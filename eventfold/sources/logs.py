@@ -19,7 +19,6 @@ from eventfold.operators.rows import select_where
 from eventfold.schemas import EVENT_LOG
 
 POSITION = ["topic", "partition", "offset"]
-PAYLOAD = [f.name for f in EVENT_LOG.fields]
 
 
 def _payload_status(records: DataFrame, payload_schema) -> tuple[DataFrame, Column, Column, list[Column]]:

@@ -113,3 +113,9 @@ def test_user_function_parse_agrees_on_edge_lines(spark):
     for value, want in EDGE_LINES:
         got = udfs.parse_person(value)
         assert (got if got is not None else "rejected") == (want if isinstance(want, tuple) else "rejected"), value
+
+
+def test_failfast_job_stops_on_a_bad_line(spark, tables):
+    path, _ = tables
+    with pytest.raises(Exception, match="invalid people line"):
+        people.select_all_from_stu_failfast(spark, path).collect()
