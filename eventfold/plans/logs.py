@@ -180,7 +180,7 @@ WITH r AS (
   FROM t
 ), decoded AS (
   SELECT topic, "partition", "offset",
-         CASE WHEN epoch_us("timestamp") <> -1000 THEN "timestamp" END AS "timestamp",
+         CASE WHEN epoch_us("timestamp") <> -1000 THEN make_timestamp(epoch_us("timestamp")) END AS "timestamp",
          timestampType, decode(key) AS key,
          CAST(coalesce(octet_length(key), -1) AS INTEGER) AS serializedKeySize,
          CAST(coalesce(octet_length(value), -1) AS INTEGER) AS serializedValueSize,
@@ -222,7 +222,8 @@ FROM h
 """
 
 LOG_RECORDS_DEDUP_SQL = """
-SELECT key, value, topic, "partition", "offset", "timestamp", timestampType, headers
+SELECT key, value, topic, "partition", "offset", make_timestamp(epoch_us("timestamp")) AS "timestamp",
+       timestampType, headers
 FROM (SELECT *, row_number() OVER (PARTITION BY topic, "partition", "offset") AS rn FROM log_records)
 WHERE rn = 1
 """
