@@ -173,3 +173,43 @@ def test_file_sink_exactly_once_after_replay(spark):
     plan = one_day._sc._jvm.PythonSQLUtils.explainString(one_day._jdf.queryExecution(), "formatted")
     assert "PartitionFilters: [isnotnull(dt" in plan and "= 1970-01-02)]" in plan
     assert [r.guid for r in one_day.collect()] == [1]
+
+
+def test_session_ingest_quarantines_bad_lines(spark):
+    land = Landing(spark, "session-ingest", TEXT_LINE, fmt="text")
+    land.add([('{"guid":1,"sessionId":"s","eventId":"e01","eventTime":5}',), ('{"eventTime":"5"}',)])
+    land.run(jobs.session_events_ingest)
+    land.add([("not json",), ("{}",)])
+    job = land.run(jobs.session_events_ingest)
+    assert bag(job.result().collect()) == bag([(1, "s", "e01", 5), (None, None, None, None)])
+    quarantine = spark.read.parquet(f"{land.out}/quarantine")
+    assert sorted(r.value for r in quarantine.collect()) == ['not json', '{"eventTime":"5"}']
+
+
+def test_action_ingest_partitions_by_date_and_quarantines(spark):
+    land = Landing(spark, "action-ingest", TEXT_LINE, fmt="text")
+    land.add([("1,86400001,click,5,app",), ("1,2,click",)])
+    land.run(jobs.actions_by_date)
+    land.add([("2,5,view,-1",), ("x,5,view,1,web",)])
+    job = land.run(jobs.actions_by_date)
+    rows = sorted(tuple(r) for r in job.result().collect())
+    assert rows == [
+        (1, 86400001, "click", 5, "app", dt.date(1970, 1, 2)),
+        (2, 5, "view", -1, None, dt.date(1970, 1, 1)),
+    ]
+    quarantine = spark.read.parquet(f"{land.out}/quarantine")
+    assert sorted(tuple(r) for r in quarantine.collect()) == [("1,2,click", "too_few_fields"), ("x,5,view,1,web", "bad_number")]
+
+
+def test_log_to_parquet_skips_tombstones_and_copies(spark):
+    ok = b'{"guid":1,"sessionId":"s","eventId":"view","timeStamp":86400005,"eventInfo":{}}'
+    land = Landing(spark, "log-parquet", LOG_RECORD)
+    land.add([_record(b"1", ok, 1), _record(b"1", ok, 1), _record(b"1", None, 2)])
+    land.run(jobs.log_to_parquet_by_date)
+    # made up for the test: a truncated payload, then a copy of an earlier record
+    land.add([_record(b"1", b'{"guid":1', 3), _record(b"1", ok, 1)])
+    job = land.run(jobs.log_to_parquet_by_date)
+    rows = [(r.offset, r.guid, r.eventInfo, r.dt) for r in job.result().collect()]
+    assert rows == [(1, 1, {}, dt.date(1970, 1, 2))]
+    quarantine = spark.read.parquet(f"{land.out}/quarantine")
+    assert [(r.offset, r.raw_value) for r in quarantine.collect()] == [(3, '{"guid":1')]
