@@ -76,8 +76,14 @@ def strict_fields(v: Column, schema: T.StructType) -> tuple[Column, list[Column]
     return ok, [F.when(ok, val).alias(name) for name, val in values]
 
 
+# Casting to a struct succeeds only for a JSON object (its fields are matched
+# by name and may be absent); it is far cheaper than describing the whole
+# value's type.
+_ANY_OBJECT = "struct<>"
+
+
 def _is_object(v: Column) -> Column:
-    return v.isNotNull() & _json_type(v).startswith("OBJECT<")
+    return F.try_variant_get(v, "$", _ANY_OBJECT).isNotNull()
 
 
 def _field_checks(v: Column, schema: T.StructType) -> list[tuple[str, Column, Column]]:
