@@ -1,17 +1,20 @@
-"""User actions from CSV lines: parsing, quarantine, event time and dwell summaries.
-
-Parsing is a projection and filter inside the scan's stage. The summaries
-group by (channel, action) or (day, channel): a handful of groups, so the
-partial aggregation before the shuffle does nearly all the work, and the
-distinct-user count is spread over tasks by (group, guid).
+"""User actions from CSV lines: parsing, quarantine, event time, dwell summaries, sessions.
+
+Parsing is a per-row step inside the scan's stage. The summaries group by
+(channel, action) or (day, channel): a handful of groups, so the partial
+aggregation before the shuffle does nearly all the work, and the
+distinct-user count is spread over tasks by (group, guid). Sessions are cut
+per (user, hour) and stitched across hours, so no task sorts all actions of
+one heavy user.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventfold.functions.time import epoch_ms_to_timestamp, epoch_ms_to_utc_date
-from eventfold.operators import analytics, parsing
+from eventfold.operators import analytics, parsing, sessionize
 from eventfold.session import scratch_path
 from eventfold.sinks import files
 from eventfold.sources.tables import read_table
@@ -48,6 +51,26 @@ def channel_daily_dwell(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.channel_daily_dwell(parsed_actions(spark, tables_dir))
 
 
+# A user's actions more than 30 minutes apart belong to different sessions.
+SESSION_GAP_MS = 30 * 60 * 1000
+
+
+def action_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessions of each user's actions, cut where consecutive actions are more than
+    30 minutes apart: start, end, actions, length and total stay."""
+    sessions = sessionize.gap_sessions(
+        parsed_actions(spark, tables_dir), "guid", "actionTime", "actionStaylong", SESSION_GAP_MS
+    )
+    return sessions.select(
+        "guid",
+        epoch_ms_to_timestamp("first_ms").alias("session_start"),
+        epoch_ms_to_timestamp("last_ms").alias("session_end"),
+        F.col("events").alias("actions"),
+        (F.col("last_ms") - F.col("first_ms")).alias("duration_ms"),
+        F.col("value_sum").alias("total_stay"),
+    )
+
+
 # Reference SQL (DuckDB): split on every comma; fields 0, 1 and 3 are signed
 # ASCII integers in 64-bit range; empty text fields are null.
 ACTION_PARSE_CTE = r"""
@@ -94,3 +117,17 @@ SELECT DATE '1970-01-01' + CAST(floor(actionTime / 86400000) AS INTEGER) AS even
        CAST(sum(actionStaylong) AS DOUBLE) / count(*) AS avg_stay
 FROM parsed GROUP BY 1, channel
 """
+
+ACTION_SESSIONS_SQL = ACTION_PARSE_CTE + """
+, lagged AS (
+  SELECT *, lag(actionTime) OVER (PARTITION BY guid ORDER BY actionTime) AS prev FROM parsed
+), numbered AS (
+  SELECT *, sum(CASE WHEN prev IS NULL OR actionTime - prev > 1800000 THEN 1 ELSE 0 END)
+            OVER (PARTITION BY guid ORDER BY actionTime ROWS UNBOUNDED PRECEDING) AS sid
+  FROM lagged
+)
+SELECT guid, epoch_ms(min(actionTime)) AS session_start, epoch_ms(max(actionTime)) AS session_end,
+       count(*) AS actions, max(actionTime) - min(actionTime) AS duration_ms,
+       CAST(sum(actionStaylong) AS BIGINT) AS total_stay
+FROM numbered GROUP BY guid, sid
+"""

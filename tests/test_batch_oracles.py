@@ -14,6 +14,7 @@ CASES = {
     "action_event_time": (actions.action_event_time, actions.ACTION_EVENT_TIME_SQL),
     "channel_dwell": (actions.channel_dwell, actions.CHANNEL_DWELL_SQL),
     "channel_daily_dwell": (actions.channel_daily_dwell, actions.CHANNEL_DAILY_DWELL_SQL),
+    "action_sessions": (actions.action_sessions, actions.ACTION_SESSIONS_SQL),
     "json_decode": (sessions.json_decode, sessions.JSON_DECODE_SQL),
     "session_totals": (sessions.session_totals, sessions.SESSION_TOTALS_SQL),
     "daily_active_users": (event_logs.daily_active_users, event_logs.DAILY_ACTIVE_USERS_SQL),
