@@ -11,9 +11,10 @@ share of the data into a single task. Instead:
    sessions) decides whether the chunk's first local session continues the
    previous non-empty chunk's last one; a window over these summaries, one
    row per active chunk, numbers the sessions of each user.
-3. Local sessions are joined to their chunk's numbering and merged with an
-   aggregate that combines partially before its shuffle, so a session that
-   spans many chunks is assembled from one row per chunk and task.
+3. Local sessions, stored once in the shared folder because both steps read
+   them, are joined to their chunk's numbering and merged with an aggregate
+   that combines partially before its shuffle, so a session that spans many
+   chunks is assembled from one row per chunk and task.
 """
 
 from __future__ import annotations
@@ -21,6 +22,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventfold.session import scratch_path
+from eventfold.sinks.files import write_and_read_back
+
 CHUNK = "_chunk"
 
 
@@ -50,6 +54,10 @@ def gap_sessions(
         F.count(F.lit(1)).alias("_events"),
         F.sum(value).alias("_value"),
     )
+    # Both the chunk numbering and the final merge read the local sessions:
+    # store them once (far fewer rows than events) instead of computing twice.
+    spark = events.sparkSession
+    local = write_and_read_back(spark, local, scratch_path(spark, "local-sessions"))
 
     chunks = local.groupBy(key, CHUNK).agg(
         F.min("_first").alias("_chunk_first"),
