@@ -39,7 +39,7 @@ def cdc_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
     return files.write_and_read_back(spark, current, scratch_path(spark, "accounts-current"))
 
 
-# Reference SQL (DuckDB).
+# Expected-result SQL (DuckDB).
 CDC_APPLY_SQL = """
 WITH feed AS (
   SELECT acct_id, updated_seq AS seq, 0 AS rnk, 'r' AS op, name, balance, status FROM accounts

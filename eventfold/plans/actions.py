@@ -71,7 +71,7 @@ def action_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB): split on every comma; fields 0, 1 and 3 are signed
+# Expected-result SQL (DuckDB): split on every comma; fields 0, 1 and 3 are signed
 # ASCII integers in 64-bit range; empty text fields are null.
 ACTION_PARSE_CTE = r"""
 WITH split AS (

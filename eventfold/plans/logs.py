@@ -143,7 +143,7 @@ def kv_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return files.write_and_read_back(spark, table, scratch_path(spark, "kv-snapshot"))
 
 
-# Reference SQL (DuckDB). A payload is well formed when it is a JSON object
+# Expected-result SQL (DuckDB). A payload is well formed when it is a JSON object
 # whose present fields are JSON null or of their type: guid and timeStamp
 # 64-bit integers, sessionId and eventId strings, eventInfo an object of
 # string or null values.

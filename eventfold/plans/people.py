@@ -153,7 +153,7 @@ def people_by_user_function(spark: SparkSession, tables_dir: str) -> DataFrame:
     return udfs.typed_map(lines, udfs.parse_person, PEOPLE_TUPLE, ["value"])
 
 
-# Reference SQL (DuckDB) for the strict parse: split on every comma after
+# Expected-result SQL (DuckDB) for the strict parse: split on every comma after
 # removing trailing commas; fields 0 and 2 are signed ASCII integers in range.
 PEOPLE_PARSE_CTE = r"""
 WITH split AS (

@@ -38,7 +38,7 @@ def friend_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.friend_counts(read_table(spark, tables_dir, "user_profiles"))
 
 
-# Reference SQL (DuckDB).
+# Expected-result SQL (DuckDB).
 FLATTEN_FRIENDS_SQL = """
 WITH e AS (
   SELECT uid, gender, name AS user_name, unnest(range(len(friends))) AS i, unnest(friends) AS f

@@ -39,7 +39,7 @@ def session_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.session_totals(well_formed_events(spark, tables_dir))
 
 
-# Reference SQL (DuckDB) for strict decoding: an object whose present fields
+# Expected-result SQL (DuckDB) for strict decoding: an object whose present fields
 # are JSON null or of their JSON type; integers in range, strings as strings.
 SESSION_DECODE_CTE = r"""
 WITH valid AS (

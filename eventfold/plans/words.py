@@ -18,7 +18,7 @@ def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.word_count(read_table(spark, tables_dir, "word_lines"))
 
 
-# Reference SQL (DuckDB): split at runs of the six ASCII white-space characters.
+# Expected-result SQL (DuckDB): split at runs of the six ASCII white-space characters.
 WORD_COUNT_SQL = r"""
 WITH t AS (SELECT unnest(regexp_split_to_array(value, '[ \t\n\x0B\f\r]+')) AS word FROM word_lines)
 SELECT word, count(*) AS count FROM t WHERE word <> '' GROUP BY word

@@ -1,4 +1,4 @@
-"""Compare a Spark result with DuckDB reference SQL over the same Parquet tables."""
+"""Compare a Spark result with DuckDB SQL stating the expected result over the same Parquet tables."""
 
 from __future__ import annotations
 
@@ -55,5 +55,5 @@ def assert_same_bag(spark_df, con, sql: str, show: int = 5):
         missing = list((want - got).items())[:show]
         raise AssertionError(
             f"rows differ: {sum(got.values())} got vs {sum(want.values())} wanted\n"
-            f"only in result: {extra}\nonly in reference: {missing}"
+            f"only in result: {extra}\nonly in expected: {missing}"
         )

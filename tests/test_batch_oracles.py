@@ -1,4 +1,4 @@
-"""Every batch job against its DuckDB reference SQL, on a scaled and an odd table set."""
+"""Every batch job against DuckDB SQL stating its expected result, on a scaled and an odd table set."""
 
 import os
 
@@ -49,7 +49,7 @@ def tables(request):
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference(spark, tables, name):
+def test_job_matches_expected_sql(spark, tables, name):
     job, sql = CASES[name]
     path, con = tables
     assert_same_bag(job(spark, path), con, sql)

@@ -13,6 +13,7 @@ from eventfold.operators import parsing
 from eventfold.schemas import EVENT_LOG, LOG_RECORD
 from eventfold.sources.logs import decode_events, decode_log, encode_log
 
+# Made up for the test: well-formed, malformed, truncated and junk JSON lines.
 SESSION_LINES = [
     ('{"guid":1,"sessionId":"s","eventId":"e01","eventTime":5}', (1, "s", "e01", 5)),
     ('{"eventTime":5,"eventId":"e01","guid":1,"sessionId":"s"}', (1, "s", "e01", 5)),
@@ -54,6 +55,7 @@ def test_strict_session_event_decoding(spark):
             assert tuple(row[:4]) == want and row.corrupt_record is None, (value, row)
 
 
+# Made up for the test: valid and broken CSV action lines.
 ACTION_LINES = [
     ("1,1000,click,5,app", (1, 1000, "click", 5, "app")),
     ("1,1000,click,5", (1, 1000, "click", 5, None)),

@@ -29,7 +29,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, tables, job, sql):
+def test_matches_expected_sql(spark, tables, job, sql):
     path, con = tables
     assert_same_bag(job(spark, path), con, sql)
 
@@ -66,6 +66,7 @@ def test_rejects_plus_rows_equal_lines(spark, tables):
     assert good + bad == lines
 
 
+# Made up for the test: valid and broken people lines.
 EDGE_LINES = [
     ("1,zs,28,extra", (1, "zs", 28)),
     ("1,,28", (1, "", 28)),
