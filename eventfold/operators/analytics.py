@@ -1,7 +1,7 @@
 """Grouped summaries of the event feeds.
 
-Each is one ``groupBy().agg()`` of built-in aggregates, so Spark aggregates
-partially on the map side before the shuffle: a hot key (a crawler user, a
+Each is one or two ``groupBy().agg()`` of built-in aggregates, so Spark
+aggregates partially on the map side before each shuffle: a hot key (a crawler user, a
 house account, a very common word) is reduced to one row per task before it
 is exchanged, and no group is ever collected into one task. Exact distinct
 counts go through Spark's distinct-aggregate rewrite, which shuffles on
@@ -31,19 +31,20 @@ def friend_list_size(col: str = "friends"):
 def friend_stats(users: DataFrame) -> DataFrame:
     """Per gender (compared exactly; null is a group): users, total and most friends, top uid.
 
-    ``top_uid`` is the smallest uid among those with the most friends: the
-    minimum of (-n, uid) picks the largest n first and the smallest uid next.
+    ``top_uid`` is the smallest uid among those with the most friends. Two
+    hash aggregations with fixed-width buffers: first per (gender, friend
+    count), keeping the smallest uid of each count, then per gender, where
+    ``max_by`` takes that uid from the largest count.
     """
     sized = users.select("gender", "uid", friend_list_size().alias("n"))
-    best = F.min(F.struct((-F.col("n")).alias("neg_n"), F.col("uid").alias("uid")))
-    agg = sized.groupBy("gender").agg(
-        F.count(F.lit(1)).alias("users"),
-        F.sum("n").cast("bigint").alias("total_friends"),
-        F.max("n").alias("most_friends"),
-        best.alias("_best"),
+    per_count = sized.groupBy("gender", "n").agg(
+        F.count(F.lit(1)).alias("_users"), F.min("uid").alias("_min_uid")
     )
-    return agg.select(
-        "gender", "users", "total_friends", "most_friends", F.col("_best.uid").alias("top_uid")
+    return per_count.groupBy("gender").agg(
+        F.sum("_users").alias("users"),
+        F.sum(F.col("n").cast("bigint") * F.col("_users")).alias("total_friends"),
+        F.max("n").alias("most_friends"),
+        F.max_by("_min_uid", "n").alias("top_uid"),
     )
 
 
