@@ -213,3 +213,15 @@ def test_log_to_parquet_skips_tombstones_and_copies(spark):
     assert rows == [(1, 1, {}, dt.date(1970, 1, 2))]
     quarantine = spark.read.parquet(f"{land.out}/quarantine")
     assert [(r.offset, r.raw_value) for r in quarantine.collect()] == [(3, '{"guid":1')]
+
+
+def test_hourly_counts_stay_complete_for_late_rows(spark):
+    hour = 3_600_000
+    land = Landing(spark, "hourly", EVENT_LOG)
+    land.add([_log(5 * hour + 1, "view"), _log(5 * hour + 2, "view"), _log(6 * hour, "click")])
+    land.run(jobs.hourly_event_counts)
+    land.add([_log(5 * hour + 3, "view"), _log(hour - 1, "View")])
+    out = land.run(jobs.hourly_event_counts).result()
+    assert out.columns == ["window_start", "window_end", "eventId", "events"]
+    got = sorted((r.window_start.hour, r.window_end.hour, r.eventId, r.events) for r in out.collect())
+    assert got == [(0, 1, "View", 1), (5, 6, "view", 3), (6, 7, "click", 1)]
