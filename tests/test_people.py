@@ -1,6 +1,8 @@
 import datetime as dt
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from eventfold.plans import people
@@ -120,3 +122,18 @@ def test_failfast_job_stops_on_a_bad_line(spark, tables):
     path, _ = tables
     with pytest.raises(Exception, match="invalid people line"):
         people.select_all_from_stu_failfast(spark, path).collect()
+
+
+# Made up for the test: arbitrary short lines over the characters that matter to the parse.
+line_text = st.text(alphabet=list("0123456789+-,, ab\"\r\n.٣"), max_size=14)
+
+
+@settings(max_examples=10, deadline=None)
+@given(values=st.lists(line_text, min_size=1, max_size=40))
+def test_column_parse_agrees_with_python_parse(spark, values):
+    from eventfold.operators import parsing, udfs
+
+    lines = spark.createDataFrame([(v,) for v in values], "value string")
+    got = sorted((r.value, (r.f0, r.f1, r.f2)) for r in parsing.parse_people(lines, keep=["value"]).collect())
+    want = sorted((v, udfs.parse_person(v)) for v in values if udfs.parse_person(v) is not None)
+    assert got == want
