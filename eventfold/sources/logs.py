@@ -46,7 +46,8 @@ def decode_log(records: DataFrame, payload_schema=EVENT_LOG, extra: list[str] |
     along at the end.
 
     The envelope ``timestamp`` and the payload ``timeStamp`` differ only in
-    case; jobs that go on to reference columns should use ``decode_events``.
+    case; jobs that go on to use payload columns should use ``decode_events``,
+    ``ok_events`` or ``malformed``, which keep the record time apart.
     """
     staged, _, status, values = _payload_status(records, payload_schema)
     return staged.select(
