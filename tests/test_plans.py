@@ -50,6 +50,8 @@ GROUPED = [
     profiles.friend_stats,
     accounts.cdc_apply,
     logs.kv_snapshot,
+    logs.log_offset_gaps,
+    actions.action_sessions,
 ]
 
 
