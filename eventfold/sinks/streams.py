@@ -8,7 +8,8 @@ Three shapes of output:
 - ``batch_changes``: for aggregations in update mode. Each micro-batch's
   changed rows go to their own folder named by batch id, written with
   overwrite, so a replayed batch rewrites the same folder. The current value
-  of every key is its row from the greatest batch id (``read_latest``).
+  of every key is its row from the greatest batch id (``read_latest``);
+  ``compact_changes`` stores that table so that later reads skip old folders.
 - ``snapshot_per_batch``: a keyed table folded batch by batch. Batch ``n``
   reads snapshot ``n - 1``, merges its rows and writes snapshot ``n`` to a new
   folder; replaying ``n`` rewrites the same snapshot from the same inputs.
@@ -83,13 +84,24 @@ def batch_changes(df: DataFrame, path: str, checkpoint: str) -> DataStreamWriter
     )
 
 
-def read_latest(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+def read_latest(
+    spark: SparkSession, path: str, keys: list[str], compacted: str | None = None, through: int | None = None
+) -> DataFrame:
     """Each key's row from the latest batch that changed it.
 
     One grouped ``max`` over (batch id, row): partial aggregation keeps it to
-    one row per key and task before the shuffle.
+    one row per key and task before the shuffle. With ``compacted`` (see
+    ``compact_changes``), the newest stored table is combined with the batch
+    folders after it only; older folders are pruned from the scan. ``through``
+    ignores batches after the given id.
     """
     changes = spark.read.parquet(path)
+    if through is not None:
+        changes = changes.where(F.col(BATCH_COLUMN) <= F.lit(through))
+    upto = _newest_version(spark, compacted, "upto=") if compacted else None
+    if upto is not None:
+        stored = spark.read.parquet(f"{compacted}/upto={upto}").withColumn(BATCH_COLUMN, F.lit(upto))
+        changes = changes.where(F.col(BATCH_COLUMN) > F.lit(upto)).unionByName(stored)
     values = [c for c in changes.columns if c not in keys and c != BATCH_COLUMN]
     best = F.max(F.struct(F.col(BATCH_COLUMN), *[F.col(c) for c in values]))
     latest = changes.groupBy(*keys).agg(best.alias("_best"))
@@ -97,6 +109,21 @@ def read_latest(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     return latest.select(*[F.col(c) if c in keys else F.col(f"_best.{c}").alias(c) for c in ordered])
 
 
+def compact_changes(spark: SparkSession, path: str, keys: list[str], compacted: str) -> int:
+    """Store the current table as of the newest batch under ``compacted/upto=<id>``.
+
+    Later reads with ``compacted`` then scan that table and newer batch folders
+    only, so reading stays proportional to the table, not to the stream's age.
+    Returns the batch id the stored table covers.
+    """
+    newest = spark.read.parquet(path).agg(F.max(BATCH_COLUMN)).first()[0]
+    current = read_latest(spark, path, keys, compacted, through=newest)
+    target = f"{compacted}/upto={newest}"
+    if not path_exists(spark, target + "/_SUCCESS"):
+        current.write.mode("overwrite").parquet(target)
+    return int(newest)
+
+
 def snapshot_path(root: str, version: int) -> str:
     return f"{root}/v={version}"
 
@@ -137,16 +164,24 @@ def write_initial_snapshot(table: DataFrame, root: str) -> None:
         table.write.mode("overwrite").parquet(snapshot_path(root, -1))
 
 
-def read_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """The newest complete snapshot."""
+def _newest_version(spark: SparkSession, root: str, prefix: str) -> int | None:
+    """The greatest ``<prefix><n>`` folder under ``root`` that was completely written."""
     jvm = spark.sparkContext._jvm
     base = jvm.org.apache.hadoop.fs.Path(root)
     fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(base):
+        return None
     versions = []
     for status in fs.listStatus(base):
         name = status.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            versions.append(int(name[2:]))
-    if not versions:
+        if name.startswith(prefix) and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            versions.append(int(name[len(prefix):]))
+    return max(versions) if versions else None
+
+
+def read_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """The newest complete snapshot."""
+    version = _newest_version(spark, root, "v=")
+    if version is None:
         raise FileNotFoundError(f"no stored snapshot under {root}")
-    return spark.read.parquet(snapshot_path(root, max(versions)))
+    return spark.read.parquet(snapshot_path(root, version))

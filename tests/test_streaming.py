@@ -225,3 +225,22 @@ def test_hourly_counts_stay_complete_for_late_rows(spark):
     assert out.columns == ["window_start", "window_end", "eventId", "events"]
     got = sorted((r.window_start.hour, r.window_end.hour, r.eventId, r.events) for r in out.collect())
     assert got == [(0, 1, "View", 1), (5, 6, "view", 3), (6, 7, "click", 1)]
+
+
+def test_compacted_changes_read_like_all_batches(spark):
+    from eventfold.sinks.streams import compact_changes, read_latest
+
+    land = Landing(spark, "compact", TEXT_LINE, fmt="text")
+    land.add([("a b",)])
+    land.add([("b c",)])
+    land.run(jobs.word_counts)
+    stored = f"{land.out}-compacted"
+    upto = compact_changes(spark, land.out, ["word"], stored)
+    land.add([("a d",)])
+    land.run(jobs.word_counts)
+    full = {r.word: r["count"] for r in read_latest(spark, land.out, ["word"]).collect()}
+    compacted = read_latest(spark, land.out, ["word"], stored)
+    assert {r.word: r["count"] for r in compacted.collect()} == full == {"a": 2, "b": 2, "c": 1, "d": 1}
+    plan = compacted._sc._jvm.PythonSQLUtils.explainString(compacted._jdf.queryExecution(), "formatted")
+    pruned = [line for line in plan.splitlines() if line.startswith("PartitionFilters") and "batch_id" in line]
+    assert pruned and all(f"> {upto})" in line for line in pruned), pruned
