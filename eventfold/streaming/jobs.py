@@ -241,13 +241,14 @@ LOG_EVENTS_DT = T.StructType(
 def log_to_parquet_by_date(spark: SparkSession, records: DataFrame, out: str, checkpoint: str) -> StreamJob:
     """Decoded, well-formed records once per position, to Parquet by UTC event date ``dt``.
 
-    Malformed payloads go to a quarantine (position and value text);
-    tombstones are skipped.
+    Malformed payloads go to a quarantine (position and value text) as they
+    are delivered, so that query keeps no state; tombstones are skipped.
     """
     use_rocksdb_state(spark)
     once = records.select(*POSITION, "value").dropDuplicates(POSITION)
     good = ok_events(once).withColumn("dt", epoch_ms_to_utc_date("timeStamp"))
-    bad = malformed(once, [*[F.col(c) for c in POSITION], X.utf8_text_replacing_invalid("value").alias("raw_value")])
+    raw = records.select(*POSITION, "value")
+    bad = malformed(raw, [*[F.col(c) for c in POSITION], X.utf8_text_replacing_invalid("value").alias("raw_value")])
     writers = [
         S.append_files(good, f"{out}/table", f"{checkpoint}/table", partition_by=["dt"]),
         S.append_files(bad, f"{out}/quarantine", f"{checkpoint}/quarantine"),
