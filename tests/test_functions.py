@@ -41,6 +41,13 @@ SESSION_LINES = [
     ("[{}]", None),
     ('"text"', None),
     ("ÿ\u0000garbage", None),
+    ('{"guid":1} xyz', None),
+    ('{"guid":1}}', None),
+    ('{"guid":1} {"guid":2}', None),
+    ('{"guid":1}]', None),
+    ('{"guid":1},1', None),
+    ('{"guid":1,"guid":2}', None),
+    ('{"guid":1}\n', (1, None, None, None)),
 ]
 
 

@@ -101,5 +101,8 @@ def _quarantine(spark, tables):
     "job", [logs.log_to_session_totals, _quarantine, sessions.session_totals], ids=lambda j: j.__name__
 )
 def test_payloads_are_parsed_once(spark, tables, job):
+    """The parse sits in one node's output projection: never in a filter, never twice."""
     plan = plan_of(job(spark, tables))
-    assert plan.count("parseJson(") == 1
+    details = plan.split("\n\n")
+    parsing_nodes = [d for d in details if "parseJson(" in d]
+    assert len(parsing_nodes) == 1 and "Filter" not in parsing_nodes[0].splitlines()[0]
