@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventfold.llm import contamination, languages, mixing, secret_scan, sharding, token_counts, toxicity
+from eventfold.llm import contamination, languages, mixing, near_duplicates, secret_scan, sharding, token_counts, toxicity
 from eventfold.session import scratch_path
 from eventfold.sources.tables import read_table
 
@@ -50,6 +50,11 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     return contamination.contamination_report(contamination.find_contamination(docs, benchmark))
 
 
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose sets of five-word runs are 85 % alike."""
+    return near_duplicates.near_duplicate_groups(read_table(spark, tables_dir, "documents"), percent=85)
+
+
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secrets of each document, found through a ledger that starts empty."""
     docs = read_table(spark, tables_dir, "documents")
