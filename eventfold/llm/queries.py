@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventfold.llm import contamination, languages, mixing, near_duplicates, secret_scan, sharding, token_counts, toxicity
+from eventfold.llm import contamination, fingerprints, languages, mixing, near_duplicates, secret_scan, sharding, token_counts, toxicity
 from eventfold.session import scratch_path
 from eventfold.sources.tables import read_table
 
@@ -29,6 +29,11 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return toxicity.toxicity_report(docs, labels)
 
 
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint of each document, beside its half-replaced text's and the next document's."""
+    return fingerprints.compare_with_next(read_table(spark, tables_dir, "documents"))
+
+
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shard and slot of each document for 16 shards."""
     return sharding.shard_report(read_table(spark, tables_dir, "documents"))
