@@ -87,7 +87,10 @@ def mix_sources(
         "included", F.coalesce(rate, F.lit(0.0)) - F.col("certain")
     )
     sources = sources.withColumn("wanted", F.col("target") - F.col("certain") * F.col("source_size"))
-    cuts = _rank_cuts(_ranked(sized, sources), sources)
+    # Written, the table has a known size: Spark sends it to all tasks if it is small, and splits hot sources if not.
+    where = scratch_path(docs.sparkSession, "mix-cuts")
+    _rank_cuts(_ranked(sized, sources), sources).write.parquet(where)
+    cuts = docs.sparkSession.read.parquet(where)
     chosen = (F.col("rank") <= F.col("cut")) | (F.col("rank") == F.col("closing"))
     return _ranked(drawn, cuts).select(
         "row",

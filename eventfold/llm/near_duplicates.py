@@ -84,7 +84,10 @@ def _sets(texts: list[bytes | None]) -> list[list]:
 
 
 def _links_in_block(percent: int):
-    """Verifies all pairs of a group of documents, from how often they share members."""
+    """Verifies all pairs of a group of documents, from how often they share members.
+
+    Returns what connects them: each document that has links with the first of those it is connected to.
+    """
 
     def verify(table: pa.Table) -> pa.Table:
         nodes, members = table["node"].to_numpy(), table["members"].combine_chunks()
@@ -104,7 +107,13 @@ def _links_in_block(percent: int):
             common += held @ held.T
         union = sizes[:, None] + sizes[None, :] - common
         a, b = np.nonzero(np.triu(100 * common >= percent * union, 1))
-        return pa.table({"a": nodes[a], "b": nodes[b]})
+        first, before = np.arange(len(nodes)), None
+        while not np.array_equal(first, before):
+            before = first.copy()
+            np.minimum.at(first, b, first[a])
+            np.minimum.at(first, a, first[b])
+        linked = np.flatnonzero(first != np.arange(len(nodes)))
+        return pa.table({"a": nodes[linked], "b": nodes[first[linked]]})
 
     return verify
 

@@ -6,7 +6,18 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventfold.llm import contamination, fingerprints, languages, mixing, near_duplicates, secret_scan, sharding, token_counts, toxicity
+from eventfold.llm import (
+    contamination,
+    fingerprints,
+    languages,
+    mixing,
+    near_duplicates,
+    repeated_passages,
+    secret_scan,
+    sharding,
+    token_counts,
+    toxicity,
+)
 from eventfold.session import scratch_path
 from eventfold.sources.tables import read_table
 
@@ -60,6 +71,12 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_duplicates.near_duplicate_groups(read_table(spark, tables_dir, "documents"), percent=85)
 
 
+def document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without passages of earlier ones."""
+    cut = repeated_passages.remove_repeated_passages(read_table(spark, tables_dir, "documents"))
+    return repeated_passages.passage_report(cut)
+
+
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secrets of each document, found through a ledger that starts empty."""
     docs = read_table(spark, tables_dir, "documents")
