@@ -55,16 +55,17 @@ def _typed(fv: Column, dtype: T.DataType) -> tuple[Column, Column]:
 
 
 # The parser stops after the first complete value and ignores what follows,
-# so the text is parsed inside an array that ends with this marker: the
-# result is that array only when the text is exactly one JSON value.
-_END_MARK = "end-of-line-value"
+# so the text is parsed inside an array that ends with a marker: the result
+# is that array only when the text is exactly one JSON value. The marker is a
+# hash of the text, so no text can hold its own marker by intent or accident.
 
 
 def parse_object(text: Column) -> Column:
     """Text to a VARIANT, null unless the text is exactly one valid JSON value
     (surrounding white space allowed; trailing text makes it invalid)."""
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    single = (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_END_MARK)) & F.variant_get(
+    marker = F.hex(F.xxhash64(text))
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), marker, F.lit('"]')))
+    single = (F.try_variant_get(wrapped, "$[1]", "string") == marker) & F.variant_get(
         wrapped, "$[2]", "variant"
     ).isNull()
     return F.when(single, F.variant_get(wrapped, "$[0]", "variant"))

@@ -11,20 +11,26 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MS_PER_DAY = 86_400_000
+# Years 1 to 9999; a time beyond them is a sender's mistake and becomes null.
+FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_300_799_999
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _in_range(ms: Column) -> Column:
+    return F.when(ms.between(FIRST_MS, LAST_MS), ms)
+
+
 def epoch_ms_to_timestamp(c: Column | str) -> Column:
     """Epoch milliseconds to a timestamp with millisecond precision."""
-    return F.timestamp_millis(_col(c))
+    return F.timestamp_millis(_in_range(_col(c)))
 
 
 def epoch_ms_to_utc_date(c: Column | str) -> Column:
     """Epoch milliseconds to the UTC calendar date, independent of the session zone."""
-    days = F.floor(_col(c) / F.lit(MS_PER_DAY)).cast("int")
+    days = F.floor(_in_range(_col(c)) / F.lit(MS_PER_DAY)).cast("int")
     return F.date_from_unix_date(days)
 
 

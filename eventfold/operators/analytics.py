@@ -19,7 +19,7 @@ from eventfold.functions.time import epoch_ms_to_timestamp, epoch_ms_to_utc_date
 
 def word_count(lines: DataFrame, col: str = "value") -> DataFrame:
     """Occurrences of each token split at runs of ASCII white space; case-sensitive."""
-    words = lines.select(F.explode(X.ascii_tokens(col)).alias("word"))
+    words = lines.select(F.explode(F.split(F.col(col), X.ASCII_SPACE_RUN, -1)).alias("word")).where("word <> ''")
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
@@ -69,7 +69,7 @@ def channel_dwell(actions: DataFrame) -> DataFrame:
     return actions.groupBy("channel", "eventId").agg(
         F.count(F.lit(1)).alias("actions"),
         F.count_distinct("guid").alias("users"),
-        F.sum("actionStaylong").alias("total_stay"),
+        F.try_sum("actionStaylong").alias("total_stay"),
     )
 
 
@@ -81,30 +81,18 @@ def channel_daily_dwell(actions: DataFrame) -> DataFrame:
     agg = dated.groupBy("event_date", "channel").agg(
         F.count(F.lit(1)).alias("actions"),
         F.count_distinct("guid").alias("users"),
-        F.sum("actionStaylong").alias("total_stay"),
+        F.try_sum("actionStaylong").alias("total_stay"),
     )
     return agg.withColumn("avg_stay", F.col("total_stay").cast("double") / F.col("actions"))
 
 
-# Scores are summed as decimals so that the mean does not depend on the order
-# in which partitions are combined; six decimal places hold every score.
-SCORE_SUM_TYPE = "decimal(38,6)"
-
-
 def score_stats(students: DataFrame) -> DataFrame:
     """Per gender (null is a group): students, min, max and mean score."""
-    agg = students.groupBy("gender").agg(
+    return students.groupBy("gender").agg(
         F.count(F.lit(1)).alias("students"),
         F.min("score").alias("min_score"),
         F.max("score").alias("max_score"),
-        F.sum(F.col("score").cast(SCORE_SUM_TYPE)).alias("_sum"),
-    )
-    return agg.select(
-        "gender",
-        "students",
-        "min_score",
-        "max_score",
-        (F.col("_sum").cast("double") / F.col("students")).alias("avg_score"),
+        F.avg("score").alias("avg_score"),
     )
 
 

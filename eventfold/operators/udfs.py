@@ -18,7 +18,8 @@ from pyspark.sql import types as T
 
 def typed_map(df: DataFrame, fn: Callable, result: T.StructType, inputs: list[str]) -> DataFrame:
     """Apply ``fn(*inputs) -> tuple | None`` to every row; the result's fields become columns."""
-    udf = F.udf(fn, result, useArrow=True)
+    # Marked so that the filter and the columns share one call of the function.
+    udf = F.udf(fn, result, useArrow=True).asNondeterministic()
     mapped = df.select(udf(*[F.col(c) for c in inputs]).alias("_out"))
     return mapped.where(F.col("_out").isNotNull()).select("_out.*")
 

@@ -180,7 +180,7 @@ WITH r AS (
   FROM t
 ), decoded AS (
   SELECT topic, "partition", "offset",
-         CASE WHEN epoch_us("timestamp") <> -1000 THEN make_timestamp(epoch_us("timestamp")) END AS "timestamp",
+         CASE WHEN epoch_us("timestamp") <> -1000 THEN make_timestamp(epoch_us("timestamp")) END AS record_time,
          timestampType, decode(key) AS key,
          CAST(coalesce(octet_length(key), -1) AS INTEGER) AS serializedKeySize,
          CAST(coalesce(octet_length(value), -1) AS INTEGER) AS serializedValueSize,

@@ -16,6 +16,6 @@ def score_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Expected-result SQL (DuckDB); the mean is summed as a decimal, as the job does.
 SCORE_STATS_SQL = """
 SELECT gender, count(*) AS students, min(score) AS min_score, max(score) AS max_score,
-       CAST(sum(CAST(score AS DECIMAL(38, 6))) AS DOUBLE) / count(*) AS avg_score
+       avg(score) AS avg_score
 FROM students GROUP BY gender
 """

@@ -141,22 +141,16 @@ def snapshot_per_batch(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        previous = _latest_version_before(spark, root, batch_id)
-        prev = spark.read.parquet(snapshot_path(root, previous))
+        # Batch ids are consecutive. Without the snapshot just before, changes would be lost, so this fails.
+        previous = snapshot_path(root, batch_id - 1)
+        if not path_exists(spark, previous + "/_SUCCESS"):
+            raise FileNotFoundError(f"no stored snapshot {previous} for batch {batch_id}")
+        prev = spark.read.parquet(previous)
         merge(prev, batch).write.mode("overwrite").parquet(snapshot_path(root, batch_id))
 
     return df.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
 
 
-def _latest_version_before(spark: SparkSession, root: str, batch_id: int) -> int:
-    """Batch ids are consecutive, so snapshot n - 1 exists once batch n runs; a
-    first batch after the initial table reads v=-1."""
-    for version in range(batch_id - 1, -2, -1):
-        if path_exists(spark, snapshot_path(root, version) + "/_SUCCESS"):
-            return version
-    raise FileNotFoundError(f"no stored snapshot under {root}")
-
-
 def write_initial_snapshot(table: DataFrame, root: str) -> None:
     """Store the starting table once; a restarted job finds it and leaves it."""
     spark = table.sparkSession

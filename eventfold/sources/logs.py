@@ -37,24 +37,22 @@ def _payload_status(records: DataFrame, payload_schema) -> tuple[DataFrame, Colu
 def decode_log(records: DataFrame, payload_schema=EVENT_LOG, extra: list[str] | None = None) -> DataFrame:
     """Typed rows from raw records; one row per record, redeliveries kept.
 
-    Envelope fields are kept; a -1 ms timestamp ("no time") becomes null;
+    Envelope fields are kept. The record's ``timestamp`` is named ``record_time``,
+    as names that differ only in case from the payload's ``timeStamp`` could not
+    be stored; -1 ms ("no time") becomes null;
     key is its UTF-8 text; serialized sizes are byte lengths (-1 for null);
     ``leaderEpoch`` is null (the source does not deliver it). ``status`` is
     ``tombstone`` for a null value, ``ok`` for a UTF-8 JSON object whose
     present fields have their declared types, else ``malformed``; payload
     columns are filled only for ``ok``. ``extra`` input columns are carried
     along at the end.
-
-    The envelope ``timestamp`` and the payload ``timeStamp`` differ only in
-    case; jobs that go on to use payload columns should use ``decode_events``,
-    ``ok_events`` or ``malformed``, which keep the record time apart.
     """
     staged, _, status, values = _payload_status(records, payload_schema)
     return staged.select(
         "topic",
         "partition",
         "offset",
-        no_time_to_null("timestamp").alias("timestamp"),
+        no_time_to_null("timestamp").alias("record_time"),
         "timestampType",
         X.utf8_text("key").alias("key"),
         X.byte_length_or_minus_one("key").alias("serializedKeySize"),

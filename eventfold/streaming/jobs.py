@@ -77,7 +77,7 @@ def session_totals(spark: SparkSession, lines: DataFrame, out: str, checkpoint:
 
 
 def _dwell(actions: DataFrame, approx_users: bool) -> DataFrame:
-    aggs = [F.count(F.lit(1)).alias("actions"), F.sum("actionStaylong").alias("total_stay")]
+    aggs = [F.count(F.lit(1)).alias("actions"), F.try_sum("actionStaylong").alias("total_stay")]
     if not approx_users:
         return actions.groupBy("channel", "eventId").agg(*aggs)
     agg = actions.groupBy("channel", "eventId").agg(*aggs, _sketch("guid").alias("_users"))
@@ -93,7 +93,7 @@ def channel_dwell(spark: SparkSession, lines: DataFrame, out: str, checkpoint: s
 def keyed_running_totals(spark: SparkSession, lines: DataFrame, out: str, checkpoint: str) -> StreamJob:
     """Running action count and stay total per user."""
     agg = parsing.parse_actions(lines).groupBy("guid").agg(
-        F.count(F.lit(1)).alias("actions"), F.sum("actionStaylong").alias("total_stay")
+        F.count(F.lit(1)).alias("actions"), F.try_sum("actionStaylong").alias("total_stay")
     )
     return _changes_job(spark, agg, out, checkpoint, ["guid"])
 

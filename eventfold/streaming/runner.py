@@ -22,14 +22,14 @@ def use_rocksdb_state(spark: SparkSession) -> None:
     spark.conf.set(CHANGELOG_CONF, "true")
 
 
-def run_available(writer: DataStreamWriter, timeout_s: float = 900.0, name: str | None = None) -> None:
+def run_available(writer: DataStreamWriter, timeout_s: float | None = None, name: str | None = None) -> None:
     """Process everything available now in as many micro-batches as the source
-    allows, then stop. Raises the query's error, or on timeout."""
+    allows, then stop. Raises the query's error, or after ``timeout_s`` if given."""
     if name:
         writer = writer.queryName(name)
     query = writer.trigger(availableNow=True).start()
     try:
-        finished = query.awaitTermination(timeout_s)
+        finished = query.awaitTermination(timeout_s) if timeout_s else query.awaitTermination() is None
     finally:
         if query.isActive:
             query.stop()

@@ -138,7 +138,7 @@ def test_log_decode_statuses_and_envelope(spark):
     assert first.eventInfo == {"k": "v", "n": None}
     assert (first.key, first.serializedKeySize) == ("7", 1)
     assert out[1].serializedValueSize == -1 and out[2].serializedKeySize == -1
-    assert out[2].timestamp is None and out[0].timestamp == t
+    assert out[2].record_time is None and out[0].record_time == t
     assert out[4].eventInfo == {}
     assert all(r.leaderEpoch is None for r in out)
     assert out[3].guid is None and out[3].eventInfo is None
