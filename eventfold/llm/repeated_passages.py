@@ -6,7 +6,7 @@ difference-cover algorithm and neighbours in that order are compared. Sorting
 every suffix of a large corpus would move many times its size, so text that
 cannot repeat, or repeats as a whole, is folded away first, without loss:
 
-1. Every 50-byte string is assigned to one of its 28-byte substrings, its
+1. Every 50-byte string is assigned to one of its 20-byte substrings, its
    anchor: the one with the smallest hash. Equal strings have equal anchors. The
    strings of one anchor are neighbours and make up a segment.
 2. An anchor that only one segment has cannot repeat. A segment that an earlier
@@ -28,11 +28,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventfold.llm.suffix_arrays import suffix_array
-from eventfold.llm.tasks import text_rows, utf8_bytes
+from eventfold.llm.tasks import small_batches, text_rows, utf8_bytes
 from eventfold.llm.textcodes import BUFFER_BYTES, mix, range_codes
 from eventfold.session import scratch_path
 
-STRING_BYTES, ANCHOR_BYTES = 50, 28
+STRING_BYTES, ANCHOR_BYTES = 50, 20
 #: Texts whose anchors, or whose open segments, one task looks at together, in bytes on average.
 ANCHOR_BLOCK, SORT_BLOCK = 24 << 20, 1 << 20
 _PLACE = np.uint64((1 << 22) - 1)
@@ -57,7 +57,8 @@ def _segments_of(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tupl
     end = np.append(first[1:], len(chosen)) - 1 + STRING_BYTES
     inside = owner[first] >= 0
     first, end = first[inside], end[inside]
-    return owner[first], first, end, anchors[chosen[first]], range_codes(data, first, end)
+    # Short codes save a third of what is moved. Anchors taken for equal only add to what is sorted.
+    return owner[first], first, end, anchors[chosen[first]] >> np.uint64(16), range_codes(data, first, end) >> np.uint64(32)
 
 
 def segments(texts: list[bytes]) -> Iterator[tuple[np.ndarray, ...]]:
@@ -94,7 +95,7 @@ def _keys(anchor: np.ndarray, code: np.ndarray) -> np.ndarray:
     return mix(anchor ^ mix(code))
 
 
-_MARKS = "block int, docs binary, anchors binary, codes binary"
+_MARKS = "block int, docs binary, high binary, low binary, codes binary"
 _ANSWERS = "doc long, gone binary, open binary"
 
 
@@ -102,7 +103,7 @@ def _mark(blocks: int):
     """Anchors of a batch of documents, by block; within the batch, only a segment's first document speaks for it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             ids = batch.column("doc").to_numpy()
             found = list(segments([t or b"" for t in batch.column("text").cast(pa.binary()).to_pylist()]))
             if not found:
@@ -118,23 +119,25 @@ def _mark(blocks: int):
             block = np.where(later, -1 - (doc % blocks), (anchor % np.uint64(blocks)).astype(np.int64))
             send = new | later
             doc, key, anchor, code, block = doc[send], key[send], anchor[send], code[send], block[send]
-            order = np.argsort(block, kind="stable")
+            # Runs of one document compress well.
+            order = np.lexsort((doc, block))
             cuts = np.flatnonzero(np.diff(block[order], prepend=block[order][:1] - 1))
-            rows = [(int(block[r[0]]), doc[r], key[r] if block[r[0]] < 0 else anchor[r], code[r]) for r in np.split(order, cuts[1:])]
-            columns = [pa.array([r[0] for r in rows], pa.int32())]
-            columns += [pa.array([r[i].tobytes() for r in rows], pa.binary()) for i in (1, 2, 3)]
-            yield pa.RecordBatch.from_arrays(columns, ["block", "docs", "anchors", "codes"])
+            parts = np.split(order, cuts[1:])
+            values = (doc, (anchor >> np.uint64(32)).astype(np.uint16), anchor.astype(np.uint32), code.astype(np.uint32))
+            columns = [pa.array([int(block[p[0]]) for p in parts], pa.int32())]
+            columns += [pa.array([v[p].tobytes() for p in parts], pa.binary()) for v in values]
+            yield pa.RecordBatch.from_arrays(columns, ["block", "docs", "high", "low", "codes"])
 
     return run
 
 
 def _answer(table: pa.Table) -> pa.Table:
     """Which segments of which documents are gone as a whole, and which are open."""
-    doc, anchor, code = (
-        np.frombuffer(b"".join(table[c].to_pylist()), t) for c, t in (("docs", np.int64), ("anchors", np.uint64), ("codes", np.uint64))
-    )
+    kinds = (("docs", np.int64), ("high", np.uint16), ("low", np.uint32), ("codes", np.uint32))
+    doc, high, low, code = (np.frombuffer(b"".join(table[c].to_pylist()), t) for c, t in kinds)
+    anchor, code = (high.astype(np.uint64) << np.uint64(32)) | low, code.astype(np.uint64)
     if table["block"][0].as_py() < 0:
-        key, gone, open_ = anchor, np.ones(len(doc), bool), np.zeros(len(doc), bool)
+        key, gone, open_ = _keys(anchor, code), np.ones(len(doc), bool), np.zeros(len(doc), bool)
     else:
         order = np.lexsort((doc, code, anchor))
         doc, anchor, code = doc[order], anchor[order], code[order]
@@ -165,7 +168,7 @@ _JUDGED = "doc_id long, doc long, row long, text binary, gone binary, open array
 def _judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Applies the answers to whole texts; the texts of open segments are passed on."""
     segment = pa.struct([("anchor", pa.int64()), ("start", pa.int32()), ("text", pa.binary())])
-    for batch in batches:
+    for batch in small_batches(batches):
         texts = [t or b"" for t in batch.column("text").cast(pa.binary()).to_pylist()]
         answers = [[b"".join(a or []) for a in batch.column(c).to_pylist()] for c in ("gone", "open")]
         gone: list[list[np.ndarray]] = [[] for _ in texts]
@@ -187,6 +190,11 @@ def _judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(columns, ["doc_id", "doc", "row", "text", "gone", "open"])
 
 
+def _ranked(text: np.ndarray) -> np.ndarray:
+    """The same text over an alphabet without gaps, so that names of three letters are small."""
+    return np.cumsum(np.bincount(text) > 0)[text]
+
+
 def repeated_strings(passages: list[bytes], docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Strings of 50 bytes that a passage of a smaller document also has: their passage and start."""
     lengths = np.array([len(p) for p in passages])
@@ -196,7 +204,7 @@ def repeated_strings(passages: list[bytes], docs: np.ndarray) -> tuple[np.ndarra
     text[:] = data
     text += 2
     text[begins + lengths] = 1
-    order = suffix_array(text)
+    order = suffix_array(_ranked(text), STRING_BYTES)
     passage = np.searchsorted(begins, order, "right") - 1
     whole = order + STRING_BYTES <= (begins + lengths)[passage]
     order, passage = order[whole], passage[whole]
@@ -234,7 +242,7 @@ def _sort_block(table: pa.Table) -> pa.Table:
 
 def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cuts the found ranges out of each text."""
-    for batch in batches:
+    for batch in small_batches(batches):
         spans, kept = [], []
         rows = zip(*(batch.column(c).to_pylist() for c in ("text", "gone", "strings")))
         for text, gone, strings in rows:
@@ -271,7 +279,9 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     answers = marks.groupBy("block").applyInArrow(_answer, _ANSWERS)
     answers = answers.groupBy("doc").agg(F.collect_list("gone").alias("gone"), F.collect_list("open").alias("open"))
     asked = rows.withColumn("row", F.coalesce(F.xxhash64("text"), F.lit(0))).join(answers, "doc", "left")
-    asked.select("doc_id", "doc", "row", "text", "gone", "open").mapInArrow(_judge, _JUDGED).write.parquet(f"{base}/judged")
+    asked.select("doc_id", "doc", "row", "text", "gone", "open").mapInArrow(_judge, _JUDGED).write.option(
+        "compression", "zstd"
+    ).parquet(f"{base}/judged")
     judged = spark.read.parquet(f"{base}/judged")
 
     opened = judged.select("doc", "row", F.explode("open").alias("segment")).select("doc", "row", "segment.*")
@@ -280,7 +290,10 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     sortable = opened.withColumn("block", F.pmod(F.xxhash64("anchor"), F.lit(blocks)))
     strings = sortable.groupBy("block").applyInArrow(_sort_block, "doc long, row long, strings binary")
     strings = strings.groupBy("doc", "row").agg(F.collect_list("strings").alias("strings"))
-    ready = judged.join(strings, ["doc", "row"], "left")
+    # Only documents with open segments wait for the sort; the others' texts stay where they are.
+    closed = judged.where(F.size("open") == 0).withColumn("strings", F.lit(None).cast("array<binary>"))
+    waiting = judged.where(F.size("open") > 0).join(strings, ["doc", "row"], "left")
+    ready = closed.unionByName(waiting)
     ready = ready.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "text", "gone", "strings")
     return ready.mapInArrow(_finish, "doc_id long, n_bytes long, removed array<struct<start:int,end:int>>, kept binary")
 
