@@ -13,7 +13,6 @@ Latin letters and everything beyond ASCII.
 
 from __future__ import annotations
 
-import hashlib
 from collections import defaultdict
 from collections.abc import Iterable
 

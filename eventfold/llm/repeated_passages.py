@@ -18,7 +18,6 @@ cannot repeat, or repeats as a whole, is folded away first, without loss:
 
 from __future__ import annotations
 
-import hashlib
 import math
 from collections.abc import Iterator
 
