@@ -19,6 +19,11 @@ def map_fingerprint(col: str) -> Column:
     return F.array_sort(F.map_entries(F.col(col)))
 
 
+def map_digest(col: str) -> Column:
+    """32 bytes that are equal for string maps with the same entries (null stays null)."""
+    return F.unhex(F.sha2(F.to_json(map_fingerprint(col)), 256))
+
+
 def drop_exact_repeats(df: DataFrame) -> DataFrame:
     """One row per distinct row; map columns compare by their set of entries."""
     maps = [f.name for f in df.schema.fields if isinstance(f.dataType, T.MapType)]

@@ -20,7 +20,7 @@ def select_where(df: DataFrame, columns: list[Column], condition: Column) -> Dat
     """``df.select(*columns).where(condition)`` with every expression evaluated once per row."""
     # Columns and check in one projection, where generated code computes
     # shared subexpressions once; the generator then only unpacks plain
-    # column references into a zero- or one-element array.
+    # column references, and a null array gives no row.
     staged = df.select(*columns, F.coalesce(condition, F.lit(False)).alias(KEEP))
     row = F.struct(*[F.col(c) for c in staged.columns])
-    return staged.select(F.inline(F.filter(F.array(row), lambda r: r[KEEP]))).drop(KEEP)
+    return staged.select(F.inline(F.when(F.col(KEEP), F.array(row)))).drop(KEEP)

@@ -2,19 +2,11 @@
 consecutive events are at most ``gap_ms`` apart.
 
 Sorting all events of a user in one task would put a crawler holding a large
-share of the data into a single task. Instead:
-
-1. Events are placed by (user, time chunk of ``chunk_ms``); within a chunk a
-   window over time finds the local sessions. A task sorts at most one
-   user's events of one chunk.
-2. Per (user, chunk) a summary row (first and last time, number of local
-   sessions) decides whether the chunk's first local session continues the
-   previous non-empty chunk's last one; a window over these summaries, one
-   row per active chunk, numbers the sessions of each user.
-3. Local sessions, stored once in the shared folder because both steps read
-   them, are joined to their chunk's numbering and merged with an aggregate
-   that combines partially before its shuffle, so a session that spans many
-   chunks is assembled from one row per chunk and task.
+share of the data into a single task. Events of one user that fall into the
+same stretch of ``gap_ms`` are never more than a gap apart, so they are first
+summed up per (user, stretch), partially before the shuffle. Only these
+summaries, one row per stretch in which the user was active, are put in order
+and cut into sessions.
 """
 
 from __future__ import annotations
@@ -22,66 +14,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventfold.session import scratch_path
-from eventfold.sinks.files import write_and_read_back
-
-CHUNK = "_chunk"
-
 
-def gap_sessions(
-    events: DataFrame,
-    key: str,
-    time_ms: str,
-    value: str,
-    gap_ms: int,
-    chunk_ms: int = 3_600_000,
-) -> DataFrame:
-    """Per session: key, first and last time (epoch ms), events and the sum of ``value``."""
-    placed = events.select(
-        key, time_ms, value, F.floor(F.col(time_ms) / F.lit(chunk_ms)).alias(CHUNK)
-    ).repartition(key, CHUNK)
-
-    in_chunk = Window.partitionBy(key, CHUNK).orderBy(time_ms)
-    prev = F.lag(time_ms).over(in_chunk)
-    starts = F.when(prev.isNull() | (F.col(time_ms) - prev > F.lit(gap_ms)), 1).otherwise(0)
-    flagged = placed.select("*", starts.alias("_starts"))
-    numbered = flagged.select(
-        "*", F.sum("_starts").over(in_chunk.rowsBetween(Window.unboundedPreceding, 0)).alias("_local")
-    )
-    local = numbered.groupBy(key, CHUNK, "_local").agg(
+def gap_sessions(events: DataFrame, key: str, time_ms: str, value: str, gap_ms: int) -> DataFrame:
+    """Per session: key, first and last time (epoch ms), events and the sum of ``value`` (null if it overflows)."""
+    # The start of a stretch; null stands for the one that starts before the smallest 64-bit time.
+    stretch = F.try_subtract(F.col(time_ms), F.pmod(F.col(time_ms), F.lit(max(gap_ms, 1)).cast("bigint")))
+    active = events.groupBy(key, stretch.alias("_stretch")).agg(
         F.min(time_ms).alias("_first"),
         F.max(time_ms).alias("_last"),
         F.count(F.lit(1)).alias("_events"),
-        F.sum(value).alias("_value"),
+        F.try_sum(value).alias("_value"),
     )
-    # Both the chunk numbering and the final merge read the local sessions:
-    # store them once (far fewer rows than events) instead of computing twice.
-    spark = events.sparkSession
-    local = write_and_read_back(spark, local, scratch_path(spark, "local-sessions"))
-
-    chunks = local.groupBy(key, CHUNK).agg(
-        F.min("_first").alias("_chunk_first"),
-        F.max("_last").alias("_chunk_last"),
-        F.count(F.lit(1)).alias("_sessions"),
-    )
-    by_user = Window.partitionBy(key).orderBy(CHUNK)
-    prev_last = F.lag("_chunk_last").over(by_user)
-    carried = F.when(prev_last.isNotNull() & (F.col("_chunk_first") - prev_last <= F.lit(gap_ms)), 1).otherwise(0)
-    with_carry = chunks.select(key, CHUNK, "_sessions", carried.alias("_carried"))
-    started = F.col("_sessions") - F.col("_carried")
-    offsets = with_carry.select(
-        key,
-        CHUNK,
-        "_carried",
-        (F.sum(started).over(by_user.rowsBetween(Window.unboundedPreceding, 0)) - started).alias("_offset"),
-    )
-
-    joined = local.join(offsets, [key, CHUNK])
-    session = F.col("_offset") + F.col("_local") - F.col("_carried")
-    merged = joined.groupBy(key, session.alias("_session")).agg(
+    in_order = Window.partitionBy(key).orderBy("_first")
+    pause = F.try_subtract(F.col("_first"), F.lag("_last").over(in_order))
+    continues = F.coalesce(pause <= F.lit(gap_ms), F.lit(False))
+    flagged = active.select("*", F.when(continues, 0).otherwise(1).alias("_starts"))
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    numbered = flagged.select("*", F.sum("_starts").over(so_far).alias("_session"))
+    sessions = numbered.groupBy(key, "_session").agg(
         F.min("_first").alias("first_ms"),
         F.max("_last").alias("last_ms"),
         F.sum("_events").alias("events"),
-        F.sum("_value").alias("value_sum"),
+        F.try_sum("_value").alias("value_sum"),
     )
-    return merged.drop("_session")
+    return sessions.drop("_session")

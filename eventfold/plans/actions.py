@@ -4,8 +4,7 @@ Parsing is a per-row step inside the scan's stage. The summaries group by
 (channel, action) or (day, channel): a handful of groups, so the partial
 aggregation before the shuffle does nearly all the work, and the
 distinct-user count is spread over tasks by (group, guid). Sessions are cut
-per (user, hour) and stitched across hours, so no task sorts all actions of
-one heavy user.
+from half-hourly summaries, so no task sorts all actions of one heavy user.
 """
 
 from __future__ import annotations

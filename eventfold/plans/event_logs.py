@@ -43,9 +43,12 @@ def event_logs_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def event_log_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per (guid, sessionId), sessions only: distinct rows and events, first/last time, length."""
-    rows = distinct_event_logs(spark, tables_dir).where(F.col("sessionId").isNotNull())
-    return analytics.session_span(rows)
+    """Per (guid, sessionId), sessions only: distinct rows and events, first/last time, length.
+
+    Property maps only tell repeated rows apart here, so their digests are shuffled instead.
+    """
+    logs = event_logs(spark, tables_dir).where(F.col("sessionId").isNotNull())
+    return analytics.session_span(logs.select(*HEAD, dedup.map_digest("eventInfo").alias("info")).distinct())
 
 
 def event_info_key_stats(spark: SparkSession, tables_dir: str) -> DataFrame:

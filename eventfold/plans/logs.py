@@ -97,11 +97,12 @@ def log_offset_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quarantine(records: DataFrame) -> DataFrame:
     """Malformed records once per position: topic, partition, offset, key text and
-    raw_value, the value bytes as text with invalid UTF-8 replaced by U+FFFD."""
-    once = drop_redelivered(records.select(*POSITION, "key", "value"))
+    raw_value, the value bytes as text with invalid UTF-8 replaced by U+FFFD.
+
+    Copies are removed after decoding, so only malformed payloads are shuffled."""
     columns = [*[F.col(c) for c in POSITION], X.utf8_text("key").alias("key"),
                X.utf8_text_replacing_invalid("value").alias("raw_value")]
-    return malformed(once, columns)
+    return malformed(records, columns).distinct()
 
 
 def log_malformed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -110,16 +111,14 @@ def log_malformed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return files.write_and_read_back(spark, table, scratch_path(spark, "log-malformed"))
 
 
-def decoded_ok_once(records: DataFrame) -> DataFrame:
-    """Well-formed decoded records, one per log position: positions are
-    de-duplicated on the raw records first, so each is decoded once."""
-    return ok_events(drop_redelivered(records.select(*POSITION, "value")))
-
-
 def log_to_session_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per (guid, sessionId) of decoded events: events, distinct event ids, first and last time."""
-    events = decoded_ok_once(log_records(spark, tables_dir))
-    span = analytics.session_span(events)
+    """Per (guid, sessionId) of decoded events: events, distinct event ids, first and last time.
+
+    Copies of a position are removed after decoding, on the few columns that
+    are summed up, so no payload is shuffled.
+    """
+    events = ok_events(log_records(spark, tables_dir)).select(*POSITION, "guid", "sessionId", "eventId", "timeStamp")
+    span = analytics.session_span(events.distinct())
     return span.select("guid", "sessionId", "events", "distinct_events", "first_ts", "last_ts")
 
 

@@ -1,20 +1,16 @@
 """Streaming sinks with exactly-once results across failures and restarts.
 
-Three shapes of output:
+Two shapes of output:
 
 - ``append_files``: Spark's file sink. Its metadata log, kept next to the
   data, lists the files of committed batches only, so a replayed batch never
   shows twice to a reader of the folder.
-- ``batch_changes``: for aggregations in update mode. Each micro-batch's
-  changed rows go to their own folder named by batch id, written with
-  overwrite, so a replayed batch rewrites the same folder. The current value
-  of every key is its row from the greatest batch id (``read_latest``);
+- ``batch_changes``: for keyed tables. The rows that a micro-batch changed go
+  to their own folder named by batch id, written with overwrite, so a replayed
+  batch rewrites the same folder and a batch writes no more than it changed.
+  The current row of every key is found on reading (``read_latest``): the one
+  of the greatest batch id, or of the greatest position that the rows carry.
   ``compact_changes`` stores that table so that later reads skip old folders.
-- ``snapshot_per_batch``: a keyed table folded batch by batch. Batch ``n``
-  reads snapshot ``n - 1``, merges its rows and writes snapshot ``n`` to a new
-  folder; replaying ``n`` rewrites the same snapshot from the same inputs.
-  Without a transactional table format this keeps every step atomic and
-  repeatable.
 """
 
 from __future__ import annotations
@@ -71,11 +67,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def batch_changes(df: DataFrame, path: str, checkpoint: str) -> DataStreamWriter:
-    """Update mode: the rows each batch changed, in ``path/batch_id=<n>``, rewritten on replay."""
+def batch_changes(
+    df: DataFrame, path: str, checkpoint: str, fold: Callable[[DataFrame], DataFrame] | None = None
+) -> DataStreamWriter:
+    """The rows each batch changed, in ``path/batch_id=<n>``, rewritten on replay.
+
+    ``fold`` reduces a batch of changes to its latest row per key before it is stored.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
+        changed = fold(batch) if fold else batch
+        changed.write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
 
     return (
         df.writeStream.outputMode("update")
@@ -84,12 +86,24 @@ def batch_changes(df: DataFrame, path: str, checkpoint: str) -> DataStreamWriter
     )
 
 
+def write_base_table(table: DataFrame, path: str) -> None:
+    """Store the table that changes start from, as batch -1, once; a restarted job finds it and leaves it."""
+    base = f"{path}/{BATCH_COLUMN}=-1"
+    if not path_exists(table.sparkSession, base + "/_SUCCESS"):
+        table.write.mode("overwrite").parquet(base)
+
+
 def read_latest(
-    spark: SparkSession, path: str, keys: list[str], compacted: str | None = None, through: int | None = None
+    spark: SparkSession,
+    path: str,
+    keys: list[str],
+    compacted: str | None = None,
+    through: int | None = None,
+    order: list[str] | None = None,
 ) -> DataFrame:
-    """Each key's row from the latest batch that changed it.
+    """Each key's row with the greatest ``order`` columns, by default from the latest batch that changed it.
 
-    One grouped ``max`` over (batch id, row): partial aggregation keeps it to
+    One grouped ``max`` over (order, row): partial aggregation keeps it to
     one row per key and task before the shuffle. With ``compacted`` (see
     ``compact_changes``), the newest stored table is combined with the batch
     folders after it only; older folders are pruned from the scan. ``through``
@@ -102,14 +116,17 @@ def read_latest(
     if upto is not None:
         stored = spark.read.parquet(f"{compacted}/upto={upto}").withColumn(BATCH_COLUMN, F.lit(upto))
         changes = changes.where(F.col(BATCH_COLUMN) > F.lit(upto)).unionByName(stored)
-    values = [c for c in changes.columns if c not in keys and c != BATCH_COLUMN]
-    best = F.max(F.struct(F.col(BATCH_COLUMN), *[F.col(c) for c in values]))
+    order = order or [BATCH_COLUMN]
+    values = [c for c in changes.columns if c not in (*keys, *order, BATCH_COLUMN)]
+    best = F.max(F.struct(*order, *values))
     latest = changes.groupBy(*keys).agg(best.alias("_best"))
     ordered = [c for c in changes.columns if c != BATCH_COLUMN]
     return latest.select(*[F.col(c) if c in keys else F.col(f"_best.{c}").alias(c) for c in ordered])
 
 
-def compact_changes(spark: SparkSession, path: str, keys: list[str], compacted: str) -> int:
+def compact_changes(
+    spark: SparkSession, path: str, keys: list[str], compacted: str, order: list[str] | None = None
+) -> int:
     """Store the current table as of the newest batch under ``compacted/upto=<id>``.
 
     Later reads with ``compacted`` then scan that table and newer batch folders
@@ -117,47 +134,13 @@ def compact_changes(spark: SparkSession, path: str, keys: list[str], compacted:
     Returns the batch id the stored table covers.
     """
     newest = spark.read.parquet(path).agg(F.max(BATCH_COLUMN)).first()[0]
-    current = read_latest(spark, path, keys, compacted, through=newest)
+    current = read_latest(spark, path, keys, compacted, newest, order)
     target = f"{compacted}/upto={newest}"
     if not path_exists(spark, target + "/_SUCCESS"):
         current.write.mode("overwrite").parquet(target)
     return int(newest)
 
 
-def snapshot_path(root: str, version: int) -> str:
-    return f"{root}/v={version}"
-
-
-def snapshot_per_batch(
-    df: DataFrame,
-    root: str,
-    checkpoint: str,
-    merge: Callable[[DataFrame, DataFrame], DataFrame],
-) -> DataStreamWriter:
-    """Fold each batch into the stored table: ``v=n = merge(v=n-1, batch n)``.
-
-    ``root/v=-1`` must hold the starting table (see ``write_initial_snapshot``).
-    """
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        # Batch ids are consecutive. Without the snapshot just before, changes would be lost, so this fails.
-        previous = snapshot_path(root, batch_id - 1)
-        if not path_exists(spark, previous + "/_SUCCESS"):
-            raise FileNotFoundError(f"no stored snapshot {previous} for batch {batch_id}")
-        prev = spark.read.parquet(previous)
-        merge(prev, batch).write.mode("overwrite").parquet(snapshot_path(root, batch_id))
-
-    return df.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
-
-
-def write_initial_snapshot(table: DataFrame, root: str) -> None:
-    """Store the starting table once; a restarted job finds it and leaves it."""
-    spark = table.sparkSession
-    if not path_exists(spark, snapshot_path(root, -1) + "/_SUCCESS"):
-        table.write.mode("overwrite").parquet(snapshot_path(root, -1))
-
-
 def _newest_version(spark: SparkSession, root: str, prefix: str) -> int | None:
     """The greatest ``<prefix><n>`` folder under ``root`` that was completely written."""
     jvm = spark.sparkContext._jvm
@@ -171,11 +154,3 @@ def _newest_version(spark: SparkSession, root: str, prefix: str) -> int | None:
         if name.startswith(prefix) and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
             versions.append(int(name[len(prefix):]))
     return max(versions) if versions else None
-
-
-def read_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """The newest complete snapshot."""
-    version = _newest_version(spark, root, "v=")
-    if version is None:
-        raise FileNotFoundError(f"no stored snapshot under {root}")
-    return spark.read.parquet(snapshot_path(root, version))

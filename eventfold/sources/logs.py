@@ -19,6 +19,7 @@ from eventfold.operators.rows import select_where
 from eventfold.schemas import EVENT_LOG
 
 POSITION = ["topic", "partition", "offset"]
+HEADERS = "array<struct<key:string,value:binary>>"
 
 
 def _payload_status(records: DataFrame, payload_schema) -> tuple[DataFrame, Column, Column, list[Column]]:
@@ -111,6 +112,8 @@ def encode_log(
     value_columns: list[str],
     timestamp: str | None = None,
     partition: str | None = None,
+    headers: str | None = None,
+    time_header: str | None = None,
 ) -> DataFrame:
     """Outbound records: topic, partition, key, JSON value, headers, timestamp (epoch ms).
 
@@ -118,13 +121,21 @@ def encode_log(
     UTF-8 key. The value is a JSON object of ``value_columns``; null fields
     are left out and null map values are written as JSON null, so decoding
     with the same types gives the row back. Partition is left to the log
-    unless a column is named; headers are null.
+    unless a column is named, and headers are null unless ``headers`` names a
+    column of them. A Kafka sink takes no timestamp column; ``time_header``
+    names a header that carries the record's time, in decimal digits, as well.
     """
+    carried = F.col(headers).cast(HEADERS) if headers else F.lit(None).cast(HEADERS)
+    if timestamp and time_header:
+        digits = F.col(timestamp).cast("bigint").cast("string").cast("binary")
+        stamp = F.array(F.struct(F.lit(time_header).alias("key"), digits.alias("value")))
+        stamped = F.concat(F.coalesce(carried, F.array().cast(HEADERS)), stamp)
+        carried = F.when(F.col(timestamp).isNull(), carried).otherwise(stamped)
     return df.select(
         F.lit(topic).alias("topic"),
         (F.col(partition).cast("int") if partition else F.lit(None).cast("int")).alias("partition"),
         F.col(key).cast("string").cast("binary").alias("key"),
         J.to_json_text(value_columns).cast("binary").alias("value"),
-        F.lit(None).cast("array<struct<key:string,value:binary>>").alias("headers"),
+        carried.alias("headers"),
         (F.col(timestamp).cast("bigint") if timestamp else F.lit(None).cast("bigint")).alias("timestamp"),
     )

@@ -141,7 +141,36 @@ def late_row_drop_windows(spark: SparkSession, logs: DataFrame, out: str, checkp
         .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "events")
     )
     writer = S.append_files(counted, out, checkpoint)
-    return StreamJob([writer], lambda: spark.read.parquet(out))
+    stored = "window_start timestamp, window_end timestamp, events long"
+    return StreamJob([writer], lambda: spark.read.schema(stored).parquet(out))
+
+
+def late_row_counts(spark: SparkSession, logs: DataFrame, out: str, checkpoint: str) -> StreamJob:
+    """Per closed ten-second window: all rows, those that ``late_row_drop_windows`` counts, and those it drops as late.
+
+    A second query counts all rows of each window, and the difference was
+    dropped. A window is closed once a row as late as its end has been seen.
+    The counts belong together when both queries have caught up.
+    """
+    kept = late_row_drop_windows(spark, logs, f"{out}/counted", f"{checkpoint}/counted")
+    timed = logs.select(epoch_ms_to_timestamp("timeStamp").alias("event_time"), "timeStamp")
+    all_rows = (
+        timed.where("event_time is not null")
+        .groupBy(F.window("event_time", "10 seconds"))
+        .agg(F.count(F.lit(1)).alias("arrived"), F.max("timeStamp").alias("latest_ms"))
+        .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "arrived", "latest_ms")
+    )
+    totals = _changes_job(spark, all_rows, f"{out}/all", f"{checkpoint}/all", ["window_start"])
+
+    def result() -> DataFrame:
+        seen = spark.read.parquet(f"{out}/all").agg(F.max("latest_ms")).first()[0]
+        closed = totals.result().where(F.unix_millis("window_end") <= F.lit(seen))
+        counted = F.coalesce("events", F.lit(0))
+        return closed.join(kept.result(), ["window_start", "window_end"], "left").select(
+            "window_start", "window_end", "arrived", counted.alias("counted"), (F.col("arrived") - counted).alias("dropped")
+        )
+
+    return StreamJob([*kept.writers, *totals.writers], result)
 
 
 # --- file sinks ---------------------------------------------------------------
@@ -268,27 +297,26 @@ KV_STORED = T.StructType(
 KV_KEYS = ["topic", "partition", "key"]
 
 
-def _kv_merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
+def _latest_values(batch: DataFrame) -> DataFrame:
     """Greatest offset per key wins; tombstones stay stored so an older write cannot revive a key."""
-    fresh = batch.where(F.col("key").isNotNull()).select(*KV_STORED.names)
-    return changes.latest_per_key(stored.unionByName(fresh), KV_KEYS, ["offset"], ["value"]).select(*KV_STORED.names)
+    return changes.latest_per_key(batch.where(F.col("key").isNotNull()), KV_KEYS, ["offset"], ["value"])
 
 
 def kv_snapshot(spark: SparkSession, records: DataFrame, out: str, checkpoint: str) -> StreamJob:
-    """The last-write-wins key/value table, stored after every batch."""
-    S.write_initial_snapshot(spark.createDataFrame([], KV_STORED), out)
+    """The last-write-wins key/value table; every batch stores the keys it changed."""
+    S.write_base_table(spark.createDataFrame([], KV_STORED), out)
 
     def result() -> DataFrame:
-        stored = S.read_snapshot(spark, out).where(F.col("value").isNotNull())
+        stored = S.read_latest(spark, out, KV_KEYS, order=["offset"]).where(F.col("value").isNotNull())
         return stored.select(
             "topic", "partition", X.utf8_text("key").alias("key"), X.utf8_text("value").alias("value"), "offset"
         )
 
-    return StreamJob([S.snapshot_per_batch(records, out, checkpoint, _kv_merge)], result)
+    return StreamJob([S.batch_changes(records, out, checkpoint, _latest_values)], result)
 
 
 ACCOUNT_VALUES = ["name", "balance", "status"]
-CHANGE_STORED = ["acct_id", "_seq", "_rank", "_op", *ACCOUNT_VALUES]
+CHANGE_ORDER = ["_seq", "_rank"]
 
 
 def _as_changes(df: DataFrame, seq: str, rank: int, op) -> DataFrame:
@@ -297,27 +325,28 @@ def _as_changes(df: DataFrame, seq: str, rank: int, op) -> DataFrame:
     )
 
 
-def _accounts_merge(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Greatest (seq, change-over-snapshot) per account; deletes stay stored with their seq."""
-    fresh = _as_changes(batch, "seq", 1, F.col("op"))
-    return changes.latest_per_key(stored.unionByName(fresh), ["acct_id"], ["_seq", "_rank"], ["_op", *ACCOUNT_VALUES])
+def _latest_changes(batch: DataFrame) -> DataFrame:
+    """Greatest seq per account; deletes stay stored with their seq."""
+    return changes.latest_per_key(
+        _as_changes(batch, "seq", 1, F.col("op")), ["acct_id"], CHANGE_ORDER, ["_op", *ACCOUNT_VALUES]
+    )
 
 
 def apply_account_changes(
     spark: SparkSession, change_stream: DataFrame, accounts: DataFrame, out: str, checkpoint: str
 ) -> StreamJob:
-    """The account table kept current from a change stream, stored after every batch.
+    """The account table kept current from a change stream; every batch stores the accounts it changed.
 
     The stored table starts from ``accounts``; later but older changes lose
     to newer ones, deletes are remembered with their seq.
     """
-    S.write_initial_snapshot(_as_changes(accounts, "updated_seq", 0, F.lit("r")), out)
+    S.write_base_table(_as_changes(accounts, "updated_seq", 0, F.lit("r")), out)
 
     def result() -> DataFrame:
-        stored = S.read_snapshot(spark, out).where(F.col("_op") != F.lit("d"))
+        stored = S.read_latest(spark, out, ["acct_id"], order=CHANGE_ORDER).where(F.col("_op") != F.lit("d"))
         return stored.select("acct_id", *ACCOUNT_VALUES, F.col("_seq").alias("last_seq"))
 
-    return StreamJob([S.snapshot_per_batch(change_stream, out, checkpoint, _accounts_merge)], result)
+    return StreamJob([S.batch_changes(change_stream, out, checkpoint, _latest_changes)], result)
 
 
 OUTBOUND_READ = T.StructType(
@@ -333,8 +362,8 @@ OUTBOUND_READ = T.StructType(
 def publish_event_logs(spark: SparkSession, logs: DataFrame, out: str, checkpoint: str, topic: str = "event-logs") -> StreamJob:
     """Event logs encoded as outbound records and written once each to the outbound log.
 
-    A folder stands in for the log here; with a Kafka sink the same rows are
-    written with ``format("kafka")`` and the same checkpoint rules.
+    A folder stands in for the log here. ``format("kafka")`` writes the same
+    rows to a topic, but at least once: a replayed batch is written again.
     """
     records = encode_log(logs, topic, "guid", EVENT_LOG.names, timestamp="timeStamp")
     rows = records.select("topic", "key", "value", "timestamp")

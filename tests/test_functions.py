@@ -197,3 +197,11 @@ def test_encode_then_decode_gives_rows_back(spark, rows):
 def test_parse_int_strict(spark, value, kind, want):
     got = spark.createDataFrame([(value,)], "v string").select(X.parse_int_strict("v", kind).alias("x")).first().x
     assert got == want
+
+
+def test_encoded_headers_and_record_time(spark):
+    schema = "guid long, ms long, h array<struct<key:string,value:binary>>"
+    df = spark.createDataFrame([(1, 5, [("trace", b"x")]), (2, 6, None), (3, None, [("trace", b"y")])], schema)
+    out = encode_log(df, "t", "guid", ["guid"], timestamp="ms", headers="h", time_header="ms").collect()
+    got = [[(h.key, bytes(h.value)) for h in r.headers] for r in out]
+    assert got == [[("trace", b"x"), ("ms", b"5")], [("ms", b"6")], [("trace", b"y")]]

@@ -174,23 +174,24 @@ def test_sequence_gaps_match_brute_force(spark, bits):
     assert got == sorted(want)
 
 
-@pytest.mark.parametrize("chunk_ms", [7, 10, 25, 1000])
-def test_gap_sessions_match_brute_force(spark, chunk_ms):
+@pytest.mark.parametrize("gap_ms", [0, 1, 5, 25])
+def test_gap_sessions_match_brute_force(spark, gap_ms):
     import random
 
     from eventfold.operators.sessionize import gap_sessions
 
-    rng = random.Random(chunk_ms)
+    rng = random.Random(gap_ms)
     rows = [(rng.choice([1, 2, 3, 7, 7, 7]), rng.randint(-40, 200), rng.randint(0, 9)) for _ in range(300)]
     rows += [(9, 5, 1), (9, 5, 2), (9, 10, 0), (9, 11, 0), (9, 22, 4)]
+    rows += [(10, t, 1) for t in (-(2**63), -(2**63) + 1, 0, 2**63 - 1)]
     df = spark.createDataFrame(rows, "k long, t long, v long")
-    got = sorted(tuple(r) for r in gap_sessions(df, "k", "t", "v", gap_ms=5, chunk_ms=chunk_ms).collect())
+    got = sorted(tuple(r) for r in gap_sessions(df, "k", "t", "v", gap_ms).collect())
     want = []
     for key in sorted({r[0] for r in rows}):
         events = sorted((t, v) for k, t, v in rows if k == key)
         cur = [events[0]]
         for t, v in events[1:]:
-            if t - cur[-1][0] > 5:
+            if t - cur[-1][0] > gap_ms:
                 want.append((key, cur[0][0], cur[-1][0], len(cur), sum(x[1] for x in cur)))
                 cur = []
             cur.append((t, v))

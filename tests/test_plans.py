@@ -2,6 +2,7 @@
 columns, and grouped jobs combine partially before their shuffle."""
 
 import os
+import re
 
 import pytest
 
@@ -93,6 +94,13 @@ def test_stu_select_columns_still_checks_every_field(spark, tables):
     assert "Generate" in plan and plan.lower().count("rlike") >= 2
 
 
+@pytest.mark.parametrize("job", [logs.log_to_session_totals, event_logs.event_log_sessions], ids=lambda j: j.__name__)
+def test_no_payload_or_property_map_is_shuffled(spark, tables, job):
+    nodes = plan_of(job(spark, tables)).split("\n\n")
+    exchanges = [n for n in nodes if re.match(r"\s*\(\d+\) Exchange", n)]
+    assert exchanges and not any(re.search(r"\b(value|eventInfo)#", n) for n in exchanges)
+
+
 def _quarantine(spark, tables):
     return logs.quarantine(read_table(spark, tables, "log_records"))
 

@@ -73,6 +73,15 @@ def test_late_rows_after_a_closed_window_are_dropped(spark):
     ]
 
 
+def test_dropped_late_rows_are_counted(spark):
+    land = Landing(spark, "late-counts", EVENT_LOG)
+    land.add([_log(1_000), _log(25_000)])
+    land.add([_log(2_000)])
+    land.add([_log(3_000), _log(12_000), _log(26_000)])
+    out = land.run(jobs.late_row_counts).result().orderBy("window_start").collect()
+    assert [(r.window_start.second, r.arrived, r.counted, r.dropped) for r in out] == [(0, 3, 2, 1), (10, 1, 0, 1)]
+
+
 def test_stateless_view_keeps_late_rows(spark):
     from eventfold.schemas import PEOPLE_LINE
 
@@ -100,6 +109,14 @@ def test_kv_snapshot_across_batches_and_restart(spark):
     assert out == {"b": ("3", 8)}
 
 
+def test_batches_store_only_the_keys_they_change(spark):
+    land = Landing(spark, "kv-bytes", LOG_RECORD)
+    land.add([_record(str(i).encode(), b"1", i) for i in range(100)])
+    land.add([_record(b"7", b"2", 100), _record(b"7", b"3", 101)])
+    assert land.run(jobs.kv_snapshot).result().count() == 100
+    assert spark.read.parquet(f"{land.out}/batch_id=1").count() == 1
+
+
 def _change(seq, op, acct, name=None, balance=None, status=None):
     return (seq, op, acct, dt.datetime(2026, 3, 2), name, balance, status)
 
