@@ -174,7 +174,8 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
     schema = f"doc_id long, {_RESULT}, role string, text string"
     path = scratch_path(spark, "fingerprints")
     # Texts are moved once; only those at the edges of partitions are looked at again.
-    rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text").mapInArrow(_in_order, schema).write.parquet(path)
+    compared = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text").mapInArrow(_in_order, schema)
+    compared.write.option("compression", "zstd").parquet(path)
     found = spark.read.schema(schema).parquet(path)
 
     edges = found.where("role is not null")
