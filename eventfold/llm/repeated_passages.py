@@ -95,7 +95,7 @@ def _keys(anchor: np.ndarray, code: np.ndarray) -> np.ndarray:
 
 
 _MARKS = "block int, docs binary, high binary, low binary, codes binary"
-_ANSWERS = "doc long, gone binary, open binary"
+_ANSWERS = "part int, docs binary, keys binary, gone binary"
 
 
 def _mark(blocks: int):
@@ -130,8 +130,12 @@ def _mark(blocks: int):
     return run
 
 
-def _answer(table: pa.Table) -> pa.Table:
-    """Which segments of which documents are gone as a whole, and which are open."""
+def _answer(table: pa.Table, parts: int) -> pa.Table:
+    """Which segments of which documents are gone as a whole, and which are open.
+
+    The answers for all documents of one of the ``parts`` travel as one row: a
+    document has anchors in many blocks, and a row for each would outgrow the input.
+    """
     kinds = (("docs", np.int64), ("high", np.uint16), ("low", np.uint32), ("codes", np.uint32))
     doc, high, low, code = (np.frombuffer(b"".join(table[c].to_pylist()), t) for c, t in kinds)
     anchor, code = (high.astype(np.uint64) << np.uint64(32)) | low, code.astype(np.uint64)
@@ -148,15 +152,38 @@ def _answer(table: pa.Table) -> pa.Table:
         key = _keys(anchor, code)
     known = gone | open_
     doc, key, gone = doc[known], key[known], gone[known]
+    part = doc % parts
+    order = np.lexsort((doc, part))
+    doc, key, gone, part = doc[order], key[order], gone[order], part[order]
+    runs = _runs(part)
+    return pa.table(
+        {
+            "part": pa.array([int(part[r.start]) for r in runs], pa.int32()),
+            "docs": pa.array([doc[r].tobytes() for r in runs], pa.binary()),
+            "keys": pa.array([key[r].tobytes() for r in runs], pa.binary()),
+            "gone": pa.array([gone[r].tobytes() for r in runs], pa.binary()),
+        }
+    )
+
+
+def _runs(values: np.ndarray) -> list[slice]:
+    """Where each run of equal values starts and ends."""
+    cuts = np.flatnonzero(np.diff(values, prepend=values[:1] - 1))
+    return [slice(a, z) for a, z in zip(cuts.tolist(), [*cuts[1:].tolist(), len(values)])]
+
+
+def _by_document(table: pa.Table) -> pa.Table:
+    """The answers of all blocks for some documents, one row for each document."""
+    kinds = (("docs", np.int64), ("keys", np.uint64), ("gone", bool))
+    doc, key, gone = (np.frombuffer(b"".join(table[c].to_pylist()), t) for c, t in kinds)
     order = np.argsort(doc, kind="stable")
     doc, key, gone = doc[order], key[order], gone[order]
-    cuts = np.flatnonzero(np.diff(doc, prepend=doc[:1] - 1))
-    parts = [slice(a, z) for a, z in zip(cuts, np.append(cuts[1:], len(doc)))]
+    runs = _runs(doc)
     return pa.table(
         {
-            "doc": pa.array(doc[cuts], pa.int64()),
-            "gone": pa.array([key[p][gone[p]].tobytes() for p in parts], pa.binary()),
-            "open": pa.array([key[p][~gone[p]].tobytes() for p in parts], pa.binary()),
+            "doc": pa.array([int(doc[r.start]) for r in runs], pa.int64()),
+            "gone": pa.array([key[r][gone[r]].tobytes() for r in runs], pa.binary()),
+            "open": pa.array([key[r][~gone[r]].tobytes() for r in runs], pa.binary()),
         }
     )
 
@@ -169,7 +196,7 @@ def _judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     segment = pa.struct([("anchor", pa.int64()), ("start", pa.int32()), ("text", pa.binary())])
     for batch in small_batches(batches):
         texts = [t or b"" for t in batch.column("text").cast(pa.binary()).to_pylist()]
-        answers = [[b"".join(a or []) for a in batch.column(c).to_pylist()] for c in ("gone", "open")]
+        answers = [[a or b"" for a in batch.column(c).to_pylist()] for c in ("gone", "open")]
         gone: list[list[np.ndarray]] = [[] for _ in texts]
         open_: list[list[dict]] = [[] for _ in texts]
         asked = [i for i, answer in enumerate(zip(*answers)) if any(answer)]
@@ -274,9 +301,10 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     rows = text_rows(docs).withColumn("doc", order)
     size = rows.agg(F.sum(utf8_bytes())).first()[0] or 0
 
-    marks = rows.select("doc", "text").mapInArrow(_mark(math.ceil(size / ANCHOR_BLOCK) + 1), _MARKS)
-    answers = marks.groupBy("block").applyInArrow(_answer, _ANSWERS)
-    answers = answers.groupBy("doc").agg(F.collect_list("gone").alias("gone"), F.collect_list("open").alias("open"))
+    blocks = math.ceil(size / ANCHOR_BLOCK) + 1
+    marks = rows.select("doc", "text").mapInArrow(_mark(blocks), _MARKS)
+    answers = marks.groupBy("block").applyInArrow(lambda block: _answer(block, blocks), _ANSWERS)
+    answers = answers.groupBy("part").applyInArrow(_by_document, "doc long, gone binary, open binary")
     asked = rows.withColumn("row", F.coalesce(F.xxhash64("text"), F.lit(0))).join(answers, "doc", "left")
     asked.select("doc_id", "doc", "row", "text", "gone", "open").mapInArrow(_judge, _JUDGED).write.option(
         "compression", "zstd"
@@ -284,9 +312,9 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     judged = spark.read.parquet(f"{base}/judged")
 
     opened = judged.select("doc", "row", F.explode("open").alias("segment")).select("doc", "row", "segment.*")
-    blocks = math.ceil((opened.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / SORT_BLOCK) + 1
+    sort_blocks = math.ceil((opened.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / SORT_BLOCK) + 1
     # Repeated rows have the same segments.
-    sortable = opened.withColumn("block", F.pmod(F.xxhash64("anchor"), F.lit(blocks)))
+    sortable = opened.withColumn("block", F.pmod(F.xxhash64("anchor"), F.lit(sort_blocks)))
     strings = sortable.groupBy("block").applyInArrow(_sort_block, "doc long, row long, strings binary")
     strings = strings.groupBy("doc", "row").agg(F.collect_list("strings").alias("strings"))
     # Only documents with open segments wait for the sort; the others' texts stay where they are.
