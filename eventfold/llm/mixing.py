@@ -151,7 +151,10 @@ def _rank_cuts(ranked: DataFrame, sources: DataFrame) -> DataFrame:
         )
     )
     same = F.col("source").eqNullSafe(F.col("cut_source"))
-    cuts = sources.join(partial, same, "left").drop("cut_source")
+    # Written for its known size, too: a hot source's words then stay where they are.
+    where = scratch_path(sources.sparkSession, "mix-filled")
+    sources.join(partial, same, "left").drop("cut_source").write.parquet(where)
+    cuts = sources.sparkSession.read.parquet(where)
     missing = F.col("wanted") - F.col("filled")
     closing = (
         words.select("source", "size", "rank")
