@@ -56,8 +56,8 @@ def _segments_of(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tupl
     end = np.append(first[1:], len(chosen)) - 1 + STRING_BYTES
     inside = owner[first] >= 0
     first, end = first[inside], end[inside]
-    # Short codes save a third of what is moved. Anchors taken for equal only add to what is sorted.
-    return owner[first], first, end, anchors[chosen[first]] >> np.uint64(16), range_codes(data, first, end) >> np.uint64(32)
+    # Anchors can be short: those taken for equal only add to what is sorted. Segments taken for equal are removed.
+    return owner[first], first, end, anchors[chosen[first]] >> np.uint64(16), range_codes(data, first, end)
 
 
 def segments(texts: list[bytes]) -> Iterator[tuple[np.ndarray, ...]]:
@@ -122,7 +122,7 @@ def _mark(blocks: int):
             order = np.lexsort((doc, block))
             cuts = np.flatnonzero(np.diff(block[order], prepend=block[order][:1] - 1))
             parts = np.split(order, cuts[1:])
-            values = (doc, (anchor >> np.uint64(32)).astype(np.uint16), anchor.astype(np.uint32), code.astype(np.uint32))
+            values = (doc, (anchor >> np.uint64(32)).astype(np.uint16), anchor.astype(np.uint32), code)
             columns = [pa.array([int(block[p[0]]) for p in parts], pa.int32())]
             columns += [pa.array([v[p].tobytes() for p in parts], pa.binary()) for v in values]
             yield pa.RecordBatch.from_arrays(columns, ["block", "docs", "high", "low", "codes"])
@@ -136,9 +136,9 @@ def _answer(table: pa.Table, parts: int) -> pa.Table:
     The answers for all documents of one of the ``parts`` travel as one row: a
     document has anchors in many blocks, and a row for each would outgrow the input.
     """
-    kinds = (("docs", np.int64), ("high", np.uint16), ("low", np.uint32), ("codes", np.uint32))
+    kinds = (("docs", np.int64), ("high", np.uint16), ("low", np.uint32), ("codes", np.uint64))
     doc, high, low, code = (np.frombuffer(b"".join(table[c].to_pylist()), t) for c, t in kinds)
-    anchor, code = (high.astype(np.uint64) << np.uint64(32)) | low, code.astype(np.uint64)
+    anchor = (high.astype(np.uint64) << np.uint64(32)) | low
     if table["block"][0].as_py() < 0:
         key, gone, open_ = _keys(anchor, code), np.ones(len(doc), bool), np.zeros(len(doc), bool)
     else:
