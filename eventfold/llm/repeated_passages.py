@@ -12,8 +12,9 @@ cannot repeat, or repeats as a whole, is folded away first, without loss:
 2. An anchor that only one segment has cannot repeat. A segment that an earlier
    document has as a whole is removed as a whole.
 3. What is left are the first copies of different segments around the same
-   anchor, such as the edges of an edit. Their texts are suffix-sorted, anchors
-   that belong together in one task.
+   anchor, such as the edges of an edit. Their texts are suffix-sorted, each
+   anchor in one task. An anchor with more text than a task can sort, such as a
+   line that many documents have, has its strings sorted across all tasks.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ from eventfold.session import scratch_path
 STRING_BYTES, ANCHOR_BYTES = 50, 20
 #: Texts whose anchors, or whose open segments, one task looks at together, in bytes on average.
 ANCHOR_BLOCK, SORT_BLOCK = 24 << 20, 1 << 20
+#: Most text of one anchor that a single task sorts, in bytes.
+ANCHOR_MOST = 4 << 20
 _PLACE = np.uint64((1 << 22) - 1)
 
 
@@ -266,6 +269,54 @@ def _sort_block(table: pa.Table) -> pa.Table:
     )
 
 
+def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Strings of one sorted range that a smaller document has: rows without ``string``.
+
+    The range before may end with the string that this one starts with. So the
+    first documents of the first string are passed on with it, and the last
+    string with its first document and no ``strings``.
+    """
+    names = ["doc", "row", "strings", "string"]
+    first = last = None
+    least = 0
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        doc, row, start = (batch.column(c).to_numpy() for c in ("doc", "row", "start"))
+        data = np.frombuffer(b"".join(batch.column("string").to_pylist()), np.uint8).reshape(-1, STRING_BYTES)
+        new = np.concatenate([[True], (data[1:] != data[:-1]).any(1)])
+        top, group, earliest = data[0].tobytes(), np.cumsum(new) - 1, doc[new]
+        if top == last:
+            earliest[0] = least
+        first = top if first is None else first
+        later = doc > earliest[group]
+        asked = ~later & (group == 0) & (top == first)
+        last, least = data[-1].tobytes(), int(earliest[-1])
+        send = np.flatnonzero(later | asked)
+        starts = [s.tobytes() for s in start[send].astype(np.int64)]
+        strings = [top if a else None for a in asked[send].tolist()]
+        columns = [pa.array(doc[send]), pa.array(row[send]), pa.array(starts, pa.binary()), pa.array(strings, pa.binary())]
+        yield pa.RecordBatch.from_arrays(columns, names)
+    if last is not None:
+        columns = [pa.array([least]), pa.array([0]), pa.array([None], pa.binary()), pa.array([last], pa.binary())]
+        yield pa.RecordBatch.from_arrays(columns, names)
+
+
+def _sort_across_tasks(opened: DataFrame, ranges: int, path: str) -> DataFrame:
+    """What ``_sort_block`` finds, for anchors of any size: all strings are sorted as rows, in ``ranges``."""
+    at = F.explode(F.sequence(F.lit(0), F.octet_length("text") - STRING_BYTES))
+    string = F.substring("text", F.col("at") + 1, F.lit(STRING_BYTES))
+    strings = opened.select("doc", "row", "start", "text", at.alias("at"))
+    strings = strings.select("doc", "row", (F.col("start") + F.col("at")).alias("start"), string.alias("string"))
+    order = ["string", "doc", "row", "start"]
+    ordered = strings.repartitionByRange(ranges, *order).sortWithinPartitions(*order)
+    ordered.mapInArrow(_compare_neighbours, "doc long, row long, strings binary, string binary").write.parquet(path)
+    compared = opened.sparkSession.read.parquet(path)
+    ends = compared.where("strings is null").groupBy("string").agg(F.min("doc").alias("least"))
+    edges = compared.where("strings is not null").join(ends, "string").where("doc > least")
+    return compared.where("string is null").unionByName(edges.drop("least")).select("doc", "row", "strings")
+
+
 def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cuts the found ranges out of each text."""
     for batch in small_batches(batches):
@@ -312,10 +363,20 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     judged = spark.read.parquet(f"{base}/judged")
 
     opened = judged.select("doc", "row", F.explode("open").alias("segment")).select("doc", "row", "segment.*")
-    sort_blocks = math.ceil((opened.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / SORT_BLOCK) + 1
+    anchors = opened.groupBy("anchor").agg(F.sum(F.octet_length("text")).alias("size"))
+    large = F.col("size") > ANCHOR_MOST
+    size, large_size, frequent = anchors.agg(
+        F.sum("size"), F.sum(F.when(large, F.col("size"))), F.collect_list(F.when(large, F.col("anchor")))
+    ).first()
+    sort_blocks = math.ceil((size or 0) / SORT_BLOCK) + 1
     # Repeated rows have the same segments.
-    sortable = opened.withColumn("block", F.pmod(F.xxhash64("anchor"), F.lit(sort_blocks)))
+    sortable = opened.where(~F.col("anchor").isin(frequent)) if frequent else opened
+    sortable = sortable.withColumn("block", F.pmod(F.xxhash64("anchor"), F.lit(sort_blocks)))
     strings = sortable.groupBy("block").applyInArrow(_sort_block, "doc long, row long, strings binary")
+    if frequent:
+        ranges = math.ceil(large_size / SORT_BLOCK) + 1
+        shared = opened.where(F.col("anchor").isin(frequent))
+        strings = strings.unionByName(_sort_across_tasks(shared, ranges, f"{base}/compared"))
     strings = strings.groupBy("doc", "row").agg(F.collect_list("strings").alias("strings"))
     # Only documents with open segments wait for the sort; the others' texts stay where they are.
     closed = judged.where(F.size("open") == 0).withColumn("strings", F.lit(None).cast("array<binary>"))
