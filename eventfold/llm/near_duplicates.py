@@ -142,17 +142,23 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     named = coded.where("n_shingles > 0").groupBy("shape").agg(F.min("doc_id").alias("node"))
     nodes = stored(named.where("node is not null"), "nodes")
     own = coded.select("shape", F.col("doc_id").alias("node"), "bands").join(nodes, ["shape", "node"])
-    slots = own.select("node", F.explode("bands").alias("band"))
+    # Repeated rows would cancel each other in the combined hash below.
+    slots = own.select("node", F.explode("bands").alias("band")).distinct()
     bands = (
         slots.groupBy("band")
-        .agg(F.min("node").alias("hub"), F.max("node").alias("last"), F.expr("bit_xor(xxhash64(node))").alias("who"))
+        .agg(
+            F.min("node").alias("hub"),
+            F.max("node").alias("last"),
+            F.count("*").alias("n"),
+            F.expr("bit_xor(xxhash64(node))").alias("who"),
+        )
         .where("hub < last")
         # Bands with the same documents are looked at once.
-        .groupBy("hub", "last", "who")
+        .groupBy("hub", "last", "n", "who")
         .agg(F.min("band").alias("band"))
         .select("band", "hub")
     )
-    members = stored(slots.join(bands, "band").distinct(), "members")
+    members = stored(slots.join(bands, "band"), "members")
 
     wanted = nodes.join(members.select("node").distinct(), "node").select(F.col("node").alias("doc_id"), "shape")
     texts = rows.join(wanted.select("doc_id").hint("shuffle_hash"), "doc_id", "left_semi")
