@@ -5,7 +5,8 @@ documents the mix wants. The whole part is certain: every document gets that
 many copies. The fraction is an inclusion probability, and some documents get
 one copy more: each draws a random number, documents are ranked by the odds of
 that number over the odds of their inclusion, and the lowest ranks are taken
-until the source's remaining words are filled.
+until the source's remaining words are filled. A document that is longer than
+what is still missing is passed over.
 
 No source is sorted as a whole. Ranks are cut into ranges whose sizes are
 summed first, so only the range in which the target falls is put in order.
@@ -87,11 +88,8 @@ def mix_sources(
         "included", F.coalesce(rate, F.lit(0.0)) - F.col("certain")
     )
     sources = sources.withColumn("wanted", F.col("target") - F.col("certain") * F.col("source_size"))
-    # Written, the table has a known size: Spark sends it to all tasks if it is small, and splits hot sources if not.
-    where = scratch_path(docs.sparkSession, "mix-cuts")
-    _rank_cuts(_ranked(sized, sources), sources).write.parquet(where)
-    cuts = docs.sparkSession.read.parquet(where)
-    chosen = (F.col("rank") <= F.col("cut")) | (F.col("rank") == F.col("closing"))
+    cuts = _fill_sources(sized, sources)
+    chosen = F.exists("fills", _taken_by) | (F.col("rank") == F.col("closing"))
     return _ranked(drawn, cuts).select(
         "row",
         "size",
@@ -113,59 +111,88 @@ def _ranked(rows: DataFrame, sources: DataFrame) -> DataFrame:
     )
 
 
-def _rank_cuts(ranked: DataFrame, sources: DataFrame) -> DataFrame:
-    """Adds to each source the highest rank taken (``cut``) and one document more (``closing``).
+def _taken_by(fill: Column) -> Column:
+    """Whether a document lies between the ranks of a fill and fits into the room there was."""
+    return (F.col("rank") > fill["low"]) & (F.col("rank") < fill["stop"]) & (F.col("size") <= fill["room"])
 
-    Ranks are taken while they fit. What is then missing, less than one
-    document, goes to the untaken document whose size comes nearest to it, if
-    that brings the source nearer to its target.
+
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    """Written, a table has a known size: Spark sends it to all tasks if it is small, and splits hot sources if not."""
+    where = scratch_path(df.sparkSession, name)
+    df.write.parquet(where)
+    return df.sparkSession.read.parquet(where)
+
+
+def _fill_sources(sized: DataFrame, sources: DataFrame) -> DataFrame:
+    """Adds to each source which ranks and sizes are taken (``fills``) and one document more (``closing``).
+
+    Each fill takes documents in rank order up to the first that does not fit.
+    The next goes on behind it with those that still do, until none does. What
+    is then missing goes to the untaken document whose size comes nearest to
+    it, if that brings the source nearer to its target.
     """
+    none = F.array().cast("array<struct<low:double,stop:double,room:double>>")
+    state = sources.withColumns({"fills": none, "low": F.lit(-1.0), "room": F.col("wanted"), "open": F.lit(True)})
+    state = _stored(state, "mix-cuts")
+    same = F.col("source").eqNullSafe(F.col("cut_source"))
+    while not state.where("open").isEmpty():
+        left = _ranked(sized, state.where("open")).where("size > 0 and rank > low and size <= room")
+        found = _next_stops(left)
+        fill = F.array(F.struct("low", "stop", "room"))
+        state = _stored(
+            state.join(found, same, "left").select(
+                *sources.columns,
+                F.when(F.col("stop").isNull(), F.col("fills")).otherwise(F.concat("fills", fill)).alias("fills"),
+                F.coalesce("stop", "low").alias("low"),
+                (F.col("room") - F.coalesce("filled", F.lit(0))).alias("room"),
+                F.coalesce(F.col("stop") < float("inf"), F.lit(False)).alias("open"),
+            ),
+            "mix-cuts",
+        )
+    # Repeated rows have one rank and are taken together.
+    closing = (
+        _ranked(sized, state)
+        .where("size > 0 and size < 2 * room")
+        .where(~F.exists("fills", _taken_by))
+        .groupBy("source", "rank")
+        .agg(F.sum("size").alias("size"), F.first("room").alias("room"))
+        .where("size < 2 * room")
+        .groupBy(F.col("source").alias("cut_source"))
+        .agg(F.min(F.struct(F.abs(F.col("size") - F.col("room")), "rank"))["rank"].alias("closing"))
+    )
+    return _stored(state.join(closing, same, "left").drop("cut_source", "wanted", "low", "room", "open"), "mix-cuts")
+
+
+def _next_stops(left: DataFrame) -> DataFrame:
+    """For each source, the first rank that no longer fits (``stop``) and the words before it (``filled``)."""
     # rank / (1 + rank) spreads ranks over 0 to 1 and keeps their order.
-    span = F.floor(F.col("rank") / (1 + F.col("rank")) * RANK_RANGES)
-    words = ranked.where("rank is not null and size > 0").withColumn("span", span)
+    left = left.withColumn("span", F.floor(F.col("rank") / (1 + F.col("rank")) * RANK_RANGES))
     upto = Window.partitionBy("source").orderBy("span").rowsBetween(Window.unboundedPreceding, 0)
+    over = F.col("upto") > F.col("goal")
     spans = (
-        words.groupBy("source", "span")
-        .agg(F.sum("size").alias("span_size"), F.first("wanted").alias("goal"))
-        .withColumn("before", F.sum("span_size").over(upto) - F.col("span_size"))
-        .where("before <= goal and goal < before + span_size")
-        .select(F.col("source").alias("in_source"), F.col("span").alias("in_span"), "before")
+        left.groupBy("source", "span")
+        .agg(F.sum("size").alias("span_size"), F.first("room").alias("goal"))
+        .withColumn("upto", F.sum("span_size").over(upto))
+        .groupBy(F.col("source").alias("in_source"))
+        .agg(
+            F.min(F.when(over, F.col("span"))).alias("in_span"),
+            F.coalesce(F.max(F.when(~over, F.col("upto"))), F.lit(0)).alias("before"),
+        )
     )
+    spans = _stored(spans, "mix-spans")
     inside = F.col("source").eqNullSafe(F.col("in_source")) & (F.col("span") == F.col("in_span"))
     order = Window.partitionBy("source").orderBy("rank").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    partial = (
-        words.join(spans, inside)
+    stops = (
+        left.join(spans, inside)
         .withColumn("taken", F.col("before") + F.sum("size").over(order))
-        .groupBy("source")
+        .groupBy(F.col("source").alias("cut_source"))
         .agg(
-            F.max(F.when(F.col("taken") <= F.col("wanted"), F.col("rank"))).alias("last"),
-            F.min("rank").alias("first"),
-            F.max(F.when(F.col("taken") <= F.col("wanted"), F.col("taken"))).alias("filled"),
-            F.first("before").alias("before"),
+            F.min(F.when(F.col("taken") > F.col("room"), F.col("rank"))).alias("stop"),
+            F.coalesce(F.max(F.when(F.col("taken") <= F.col("room"), F.col("taken"))), F.first("before")).alias("filled"),
         )
-        .select(
-            F.col("source").alias("cut_source"),
-            # Below the first rank of the range if none of it fits.
-            F.coalesce("last", F.col("first") * (1 - 1e-15)).alias("cut"),
-            F.coalesce("filled", "before").alias("filled"),
-        )
-    )
-    same = F.col("source").eqNullSafe(F.col("cut_source"))
-    # Written for its known size, too: a hot source's words then stay where they are.
-    where = scratch_path(sources.sparkSession, "mix-filled")
-    sources.join(partial, same, "left").drop("cut_source").write.parquet(where)
-    cuts = sources.sparkSession.read.parquet(where)
-    missing = F.col("wanted") - F.col("filled")
-    closing = (
-        words.select("source", "size", "rank")
-        .join(cuts.select(F.col("source").alias("cut_source"), "cut", "wanted", "filled"), same)
-        .where(F.col("rank") > F.col("cut"))
-        .where(F.abs(F.col("size") - missing) < missing)
-        .groupBy("source")
-        .agg(F.min(F.struct(F.abs(F.col("size") - missing), "rank"))["rank"].alias("closing"))
-        .withColumnRenamed("source", "cut_source")
     )
-    return cuts.join(closing, same, "left").drop("cut_source", "filled", "wanted")
+    whole = spans.where("in_span is null").select("in_source", F.lit(float("inf")), "before")
+    return stops.union(whole)
 
 
 def take_mix(docs: DataFrame, **options) -> DataFrame:
