@@ -14,6 +14,7 @@ from eventfold.llm import (
     near_duplicates,
     repeated_passages,
     secret_scan,
+    set_join,
     sharding,
     token_counts,
     toxicity,
@@ -71,6 +72,11 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near_duplicates.near_duplicate_groups(read_table(spark, tables_dir, "documents"), percent=85)
 
 
+def nearly_equal_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Classes of documents whose sets of three-word runs are 90 % alike."""
+    return set_join.nearly_equal_documents(read_table(spark, tables_dir, "documents"), percent=90)
+
+
 def document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of each document without passages of earlier ones."""
     cut = repeated_passages.remove_repeated_passages(read_table(spark, tables_dir, "documents"))
