@@ -8,9 +8,7 @@ one hash per bin would need 128.
 
 Bands of four bins make documents candidates. At a similarity of 0.8, a pair
 shares none of 32 bands once in 20 million. Candidates are verified on their
-full sets: first each document of a band against the band's smallest, which
-joins most groups in time linear in their size, then whatever is not joined
-yet, in blocks that fit a task.
+full sets, in time linear in the size of a band.
 """
 
 from __future__ import annotations
@@ -18,19 +16,16 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventfold.llm.components import connected_components
+from eventfold.llm.similar_sets import links_in_groups
 from eventfold.llm.tasks import text_rows, with_text_results
 from eventfold.llm.textcodes import mix, shingle_sets
 from eventfold.session import scratch_path
 
 SHINGLE_WORDS = 5
 BINS, BAND_BINS = 128, 4
-#: Documents of one side of a block in which all pairs are verified.
-BLOCK_DOCS = 256
 
 _ROUNDS = mix(np.arange(1, 2 * BINS + 1, dtype=np.uint64))
 _EMPTY = np.uint64(2**64 - 1)
@@ -83,41 +78,6 @@ def _sets(texts: list[bytes | None]) -> list[list]:
     return [[hashlib.blake2b(m.tobytes(), digest_size=16).digest() for m in members], [_as_longs(m) for m in members]]
 
 
-def _links_in_block(percent: int):
-    """Verifies all pairs of a group of documents, from how often they share members.
-
-    Returns what connects them: each document that has links with the first of those it is connected to.
-    """
-
-    def verify(table: pa.Table) -> pa.Table:
-        nodes, members = table["node"].to_numpy(), table["members"].combine_chunks()
-        sizes = np.diff(members.offsets.to_numpy())
-        _, codes, seen = np.unique(members.flatten().to_numpy(), return_inverse=True, return_counts=True)
-        owners = np.repeat(np.arange(len(nodes)), sizes)
-        shared = seen[codes] > 1
-        columns = np.cumsum(seen > 1) - 1
-        owners, codes = owners[shared], columns[codes[shared]]
-        order = np.argsort(codes, kind="stable")
-        owners, codes = owners[order], codes[order]
-        common = np.zeros((len(nodes), len(nodes)), np.float32)
-        for first in range(0, int(columns[-1]) + 1 if len(columns) else 0, 4096):
-            a, z = np.searchsorted(codes, [first, first + 4096])
-            held = np.zeros((len(nodes), 4096), np.float32)
-            held[owners[a:z], codes[a:z] - first] = 1
-            common += held @ held.T
-        union = sizes[:, None] + sizes[None, :] - common
-        a, b = np.nonzero(np.triu(100 * common >= percent * union, 1))
-        first, before = np.arange(len(nodes)), None
-        while not np.array_equal(first, before):
-            before = first.copy()
-            np.minimum.at(first, b, first[a])
-            np.minimum.at(first, a, first[b])
-        linked = np.flatnonzero(first != np.arange(len(nodes)))
-        return pa.table({"a": nodes[linked], "b": nodes[first[linked]]})
-
-    return verify
-
-
 def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     """Groups of documents linked by a similarity of ``percent`` % or more.
 
@@ -156,7 +116,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
         # Bands with the same documents are looked at once.
         .groupBy("hub", "last", "n", "who")
         .agg(F.min("band").alias("band"))
-        .select("band", "hub")
+        .select("band")
     )
     members = stored(slots.join(bands, "band"), "members")
 
@@ -166,39 +126,8 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     sets = with_text_results(texts, "shape binary, members array<long>", _sets).join(wanted, ["doc_id", "shape"])
     sets = stored(sets.select(F.col("doc_id").alias("node"), "members"), "sets")
 
-    pairs = members.where("node <> hub").select("node", "hub").distinct()
-    common = F.size(F.array_intersect("members", "hub_members"))
-    union = F.size("members") + F.size("hub_members") - common
-    hubs = sets.select(F.col("node").alias("hub"), F.col("members").alias("hub_members"))
-    near = pairs.join(sets, "node").join(hubs, "hub").where(100 * common >= percent * union)
-    joined = stored(connected_components(near.select(F.col("node").alias("a"), F.col("hub").alias("b"))), "joined")
-
-    group = F.coalesce("component", "node")
-    apart = members.where("node <> hub").join(joined, "node", "left").select("band", "node", group.alias("component"))
-    split = (
-        apart.groupBy("band")
-        .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
-        .where("low < high")
-        .select("band", F.ceil(F.col("n") / BLOCK_DOCS).cast("int").alias("blocks"))
-    )
-    block, other = F.pmod(F.xxhash64("node"), F.col("blocks")), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    blocks = (
-        apart.join(split, "band")
-        .select("band", "node", block.alias("own"), other.alias("other"))
-        .select("band", "node", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-    )
-    rest = blocks.join(sets, "node").groupBy("band", "i", "j").applyInArrow(_links_in_block(percent), "a long, b long").distinct()
-    ends = [joined.select(F.col("node").alias(c), F.col("component").alias(f"{c}_group")) for c in ("a", "b")]
-    rest = rest.join(ends[0], "a", "left").join(ends[1], "b", "left")
-    bridges = rest.select(F.coalesce("a_group", "a").alias("a"), F.coalesce("b_group", "b").alias("b"))
-    merged = connected_components(bridges).select(F.col("node").alias("low"), F.col("component").alias("merged"))
-
-    groups = (
-        nodes.join(joined, "node", "left")
-        .select("shape", group.alias("low"))
-        .join(merged, "low", "left")
-        .select("shape", F.coalesce("merged", "low").alias("group"))
-    )
+    linked = links_in_groups(members.withColumnRenamed("band", "group"), sets, percent)
+    groups = nodes.join(linked, "node", "left").select("shape", F.coalesce("component", "node").alias("group"))
     found = coded.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("shape")).alias("shape"))
     component = F.coalesce("group", "doc_id")
     return found.join(groups, "shape", "left").select(

@@ -134,17 +134,18 @@ def nearly_equal_documents(docs: DataFrame, percent: int = 90) -> DataFrame:
     nodes = stored(named.where("node is not null"), "nodes")
     own = coded.select("shape", F.col("doc_id").alias("node"), "entries").join(nodes, ["shape", "node"])
     entries = own.select("node", F.explode("entries").alias("entry"))
-    hub = F.min("node").over(Window.partitionBy("entry"))
-    groups = stored(entries.withColumn("hub", hub).where("hub < node").select("hub", "node").distinct(), "groups")
+    last = F.max("node").over(Window.partitionBy("entry"))
+    shared = entries.withColumn("first", F.min("node").over(Window.partitionBy("entry"))).withColumn("last", last)
+    members = stored(shared.where("first < last").select(F.col("entry").alias("group"), "node").distinct(), "members")
 
-    met = groups.select("node").unionByName(groups.select(F.col("hub").alias("node"))).distinct()
+    met = members.select("node").distinct()
     wanted = nodes.join(met, "node").select(F.col("node").alias("doc_id"), "shape")
     texts = rows.join(wanted.select("doc_id").hint("shuffle_hash"), "doc_id", "left_semi")
     # A repeated id can stand for several texts; the node's is the one of its shape.
     sets = with_text_results(texts, "shape binary, members array<long>", _sets).join(wanted, ["doc_id", "shape"])
     sets = stored(sets.select(F.col("doc_id").alias("node"), "members").dropDuplicates(["node"]), "sets")
 
-    classes = nodes.join(links_in_groups(groups, sets, percent), "node", "left")
+    classes = nodes.join(links_in_groups(members, sets, percent), "node", "left")
     classes = classes.select("shape", F.coalesce("component", "node").alias("class"))
     found = coded.select("doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("shape")).alias("shape"))
     return found.join(classes, "shape", "left").select(

@@ -1,8 +1,8 @@
 """Finding which sets of large groups are alike, without comparing all pairs of a group.
 
 A group gathers sets that may be alike: near copies of one text, or texts that
-merely share a long passage. Each group has a hub, its smallest member, with
-which all others are compared; that alone connects most groups. Two sets ``x``
+merely share a long passage. Each group has a hub, its most typical member,
+with which all others are compared; that alone connects most groups. Two sets ``x``
 and ``y`` that are still apart are then described by how they differ from the
 hub: what one has beyond the hub, or lacks, is all that tells them apart, so
 ``x`` and ``y`` are alike only if they share most of these differences. Ordered
@@ -17,14 +17,16 @@ could be alike is left out.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventfold.llm.components import connected_components
 from eventfold.session import scratch_path
 
-#: Groups of up to so many members are compared pair by pair.
-SMALL_GROUP = 16
+#: Groups of up to so many members are compared pair by pair, inside a task.
+SMALL_GROUP = 256
 
 
 def most_differences(size: Column, percent: int) -> Column:
@@ -48,13 +50,24 @@ def _alike_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.select(F.col("node").alias("a"), F.col("hub").alias("b"))
 
 
+def _hubs(members: DataFrame, typical: DataFrame) -> DataFrame:
+    """``hub`` and ``node`` for the other members of each ``group``: the hub is the most typical one."""
+    first = F.max(F.struct("shared", (-F.col("node")).alias("minus"))).alias("first")
+    hubs = members.join(typical, "node").groupBy("group").agg(first).select("group", (-F.col("first.minus")).alias("hub"))
+    return members.join(hubs, "group").where("node <> hub").select("hub", "node").distinct()
+
+
 def _apart(groups: DataFrame, components: DataFrame, by: list[str]) -> DataFrame:
     """Members of the groups that more than one component has a part in, with ``n``, the group's size."""
     members = groups.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     split = members.groupBy(by).agg(
-        F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"), F.min("node").alias("first")
+        F.min("component").alias("low"),
+        F.max("component").alias("high"),
+        F.min("side").alias("one_side"),
+        F.max("side").alias("other_side"),
+        F.count("*").alias("n"),
     )
-    return members.join(split.where("low < high").drop("low", "high"), by)
+    return members.join(split.where("low < high and one_side < other_side").select(*by, "n"), by)
 
 
 def _differences(groups: DataFrame, sets: DataFrame) -> DataFrame:
@@ -70,7 +83,11 @@ def _differences(groups: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _shared_differences(compared: DataFrame, percent: int) -> DataFrame:
-    """The next groups (``hub``, ``met``, ``difference``, ``node``) of members that can be alike."""
+    """The next groups (``hub``, ``met``, ``difference``, ``node``) of members that can be alike.
+
+    Members unlike the hub meet each other (``met`` 0), and those like it
+    (``met`` 1). Members of a group must be on different sides to be compared.
+    """
     n, most = F.size("differences"), most_differences(F.col("size"), percent)
     near = _alike((F.col("size") + F.col("hub_size") - n) / 2, F.col("size"), F.col("hub_size"), percent)
     # A set that is not like the hub differs from it in at least so many members, if it can be like this one.
@@ -81,30 +98,62 @@ def _shared_differences(compared: DataFrame, percent: int) -> DataFrame:
     reach = F.when(near, F.array(F.lit(0), n - F.greatest(F.lit(1), with_far) + 1)).otherwise(
         F.array(n - F.greatest(F.lit(1), with_far) + 1, n - F.greatest(F.lit(1), with_near) + 1)
     )
-    rows = compared.select("hub", "node", n.alias("n"), reach.alias("reach"), F.explode("differences").alias("difference"))
+    rows = compared.select("hub", "node", near.alias("near"), n.alias("n"), reach.alias("reach"), F.explode("differences").alias("difference"))
     held = rows.groupBy("hub", "difference").agg(F.count("*").alias("held")).where("held > 1")
     # Differences that nobody else has come first in the order and meet nobody: only their number counts.
     shared = rows.join(held, ["hub", "difference"])
-    ranked = shared.groupBy("hub", "node", "n", "reach").agg(
+    ranked = shared.groupBy("hub", "node", "near", "n", "reach").agg(
         F.array_sort(F.collect_list(F.struct("held", "difference"))).alias("shared")
     )
     own = F.col("n") - F.size("shared")
-    met = [
-        ranked.select("hub", "node", F.lit(k).alias("met"), F.explode(F.slice("shared", 1, F.greatest(F.lit(0), F.col("reach")[k] - own).cast("int"))).alias("d"))
-        for k in (0, 1)
-    ]
-    return met[0].unionByName(met[1]).select("hub", "met", F.col("d.difference").alias("difference"), "node")
+    reached = F.slice("shared", 1, F.greatest(F.lit(0), F.element_at("reach", F.col("met") + 1) - own).cast("int"))
+    met = ranked.withColumn("met", F.explode(F.array(F.lit(0), F.lit(1)))).withColumn("shared", F.explode(reached))
+    side = F.when(F.col("met") == 0, F.col("node")).otherwise(F.col("near").cast("long"))
+    return met.select("hub", "met", F.col("shared.difference").alias("difference"), "node", side.alias("side"))
 
 
-def links_in_groups(groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _links_in_table(percent: int):
+    """Verifies all pairs of a group of documents, from how often they share members.
+
+    Returns what connects them: each document that has links with the first of those it is connected to.
+    """
+
+    def verify(table: pa.Table) -> pa.Table:
+        nodes, members = table["node"].to_numpy(), table["members"].combine_chunks()
+        sizes = np.diff(members.offsets.to_numpy())
+        _, codes, seen = np.unique(members.flatten().to_numpy(), return_inverse=True, return_counts=True)
+        owners = np.repeat(np.arange(len(nodes)), sizes)
+        shared = seen[codes] > 1
+        columns = np.cumsum(seen > 1) - 1
+        owners, codes = owners[shared], columns[codes[shared]]
+        order = np.argsort(codes, kind="stable")
+        owners, codes = owners[order], codes[order]
+        common = np.zeros((len(nodes), len(nodes)), np.float32)
+        for first in range(0, int(columns[-1]) + 1 if len(columns) else 0, 4096):
+            a, z = np.searchsorted(codes, [first, first + 4096])
+            held = np.zeros((len(nodes), 4096), np.float32)
+            held[owners[a:z], codes[a:z] - first] = 1
+            common += held @ held.T
+        union = sizes[:, None] + sizes[None, :] - common
+        a, b = np.nonzero(np.triu(100 * common >= percent * union, 1))
+        first, before = np.arange(len(nodes)), None
+        while not np.array_equal(first, before):
+            before = first.copy()
+            np.minimum.at(first, b, first[a])
+            np.minimum.at(first, a, first[b])
+        linked = np.flatnonzero(first != np.arange(len(nodes)))
+        return pa.table({"a": nodes[linked], "b": nodes[first[linked]]})
+
+    return verify
+
+
+def links_in_groups(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Which components the members of groups form: ``node`` and ``component``, for nodes with links.
 
-    ``groups`` has distinct rows (``hub``, ``node``) with ``hub`` the smallest
-    member of its group and not a ``node`` of it. ``sets`` has the distinct
-    ``members`` (64-bit codes) of every ``node`` and hub. Two members of a group
-    are linked if their sets are ``percent`` % alike or more; components are
-    named by their smallest node. Sets of two linked members may differ in size
-    as far as that allows; a group may hold any sizes.
+    ``members`` has distinct rows (``group``, ``node``); ``sets`` has the
+    distinct ``members`` (64-bit codes) of the set of every ``node``. Two nodes
+    of a group are linked if their sets are ``percent`` % alike or more;
+    components are named by their smallest node. Nodes without links are left out.
     """
     spark, base = sets.sparkSession, scratch_path(sets.sparkSession, "groups")
 
@@ -112,23 +161,25 @@ def links_in_groups(groups: DataFrame, sets: DataFrame, percent: int) -> DataFra
         df.write.parquet(f"{base}/{name}")
         return spark.read.parquet(f"{base}/{name}")
 
+    # Of copies with edits of their own, the one with the fewest edits is in most groups. The order stays the
+    # same throughout, so that every hub comes after those of the groups before, and the groups run out.
+    typical = stored(members.groupBy("node").agg(F.count("*").alias("shared")), "typical")
+    groups = stored(_hubs(members, typical), "groups-0")
     links = stored(_alike_pairs(groups, sets, percent), "links-0")
     step = 0
     while True:
         step += 1
         components = stored(connected_components(links), f"components-{step}")
         with_hubs = groups.unionByName(groups.select("hub", F.col("hub").alias("node")).distinct())
-        apart = _apart(with_hubs, components, ["hub"]).where("node <> hub").select("hub", "node")
+        apart = _apart(with_hubs.withColumn("side", F.col("node")), components, ["hub"]).where("node <> hub").select("hub", "node")
         compared = stored(_differences(apart, sets), f"compared-{step}")
         by = ["hub", "met", "difference"]
         met = stored(_apart(_shared_differences(compared, percent), components, by), f"met-{step}")
-        small = met.where(F.col("n") <= SMALL_GROUP).select(*by, "node", "component")
-        other = small.select(*by, F.col("node").alias("other"), F.col("component").alias("other_component"))
-        pairs = small.join(other, by).where("node > other and component <> other_component")
-        groups = met.where((F.col("n") > SMALL_GROUP) & (F.col("node") > F.col("first")))
-        groups = stored(groups.select(F.col("first").alias("hub"), "node").distinct(), f"groups-{step}")
-        pairs = pairs.select(F.col("other").alias("hub"), "node").unionByName(groups).distinct()
-        found = stored(_alike_pairs(pairs, sets, percent), f"links-{step}")
+        large = met.where(F.col("n") > SMALL_GROUP).select(F.struct(by).alias("group"), "node")
+        groups = stored(_hubs(large, typical), f"groups-{step}")
+        small = met.where(F.col("n") <= SMALL_GROUP).select(*by, "node").join(sets, "node")
+        inside = small.groupBy(by).applyInArrow(_links_in_table(percent), "a long, b long")
+        found = stored(inside.unionByName(_alike_pairs(groups, sets, percent)).distinct(), f"links-{step}")
         links = components.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(found)
         if groups.isEmpty():
             return components if found.isEmpty() else connected_components(links)

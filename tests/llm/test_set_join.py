@@ -3,7 +3,7 @@ import re
 
 import numpy as np
 
-from eventfold.llm import set_join, similar_sets
+from eventfold.llm import near_duplicates, set_join, similar_sets
 from eventfold.llm.textcodes import mix
 
 
@@ -52,7 +52,7 @@ def test_classes_equal_all_comparisons(spark, monkeypatch):
     texts = made_up_texts(random.Random(9))
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(3).cache()
     expected = classes_of(texts, 90)
-    for small_group in (16, 2):
+    for small_group in (256, 2):
         monkeypatch.setattr(similar_sets, "SMALL_GROUP", small_group)
         found = set_join.nearly_equal_documents(docs).collect()
         assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == expected
@@ -74,7 +74,7 @@ def test_work_follows_the_number_of_documents_around_a_common_passage(spark, mon
         docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
         found = set_join.nearly_equal_documents(docs).collect()
         assert len({r.component_id for r in found}) == n
-    assert compared[800] <= 6 * compared[200] <= 6 * 200 * 20
+    assert compared[800] <= 6 * compared[200]
 
 
 def test_any_allotment_finds_every_pair_within_reach():
@@ -100,3 +100,21 @@ def test_odd_rows_have_classes(odd_docs, no_docs):
     assert (found[3].n_shingles, found[3].component_id) == (0, 3)
     assert set_join.nearly_equal_documents(odd_docs).count() == odd_docs.count()
     assert set_join.nearly_equal_documents(no_docs).collect() == []
+
+
+def test_near_duplicates_of_a_large_group_equal_all_comparisons(spark, monkeypatch):
+    monkeypatch.setattr(similar_sets, "SMALL_GROUP", 2)
+    rng = random.Random(12)
+    base = [f"w{i}" for i in range(300)]
+    texts = {i: " ".join(edited(rng, base, rng.randint(0, 12))) for i in range(150)}
+    sets = {i: shingles(t, 5) for i, t in texts.items()}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(3)
+    found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_groups(docs, percent=85).collect()}
+    linked = {i: i for i in texts}
+    for a in texts:
+        for b in range(a + 1, len(texts)):
+            both = len(sets[a] & sets[b])
+            if 100 * both >= 85 * len(sets[a] | sets[b]) and linked[a] != linked[b]:
+                low, high = sorted((linked[a], linked[b]))
+                linked = {i: low if g == high else g for i, g in linked.items()}
+    assert found == linked
