@@ -30,7 +30,7 @@ def split_fields(c: Column | str, sep: str = ",", drop_trailing_empty: bool = Fa
     c = _col(c)
     quoted = "\\" + sep
     if drop_trailing_empty:
-        c = F.regexp_replace(c, f"{quoted}+\\z", "")
+        c = F.rtrim(c, F.lit(sep))
     return F.split(c, quoted, -1)
 
 

@@ -10,13 +10,18 @@ counts go through Spark's distinct-aggregate rewrite, which shuffles on
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventfold.functions import text as X
 from eventfold.functions.time import epoch_ms_to_timestamp, epoch_ms_to_utc_date
 
 
+def exact_total(col: str) -> Column:
+    """The 64-bit sum of a column whatever the order of its values, or null if the sum itself does not fit."""
+    return F.sum(F.col(col).cast("decimal(20,0)")).try_cast("bigint")
+
+
 def word_count(lines: DataFrame, col: str = "value") -> DataFrame:
     """Occurrences of each token split at runs of ASCII white space; case-sensitive."""
     words = lines.select(F.explode(F.split(F.col(col), X.ASCII_SPACE_RUN, -1)).alias("word")).where("word <> ''")
@@ -69,7 +74,7 @@ def channel_dwell(actions: DataFrame) -> DataFrame:
     return actions.groupBy("channel", "eventId").agg(
         F.count(F.lit(1)).alias("actions"),
         F.count_distinct("guid").alias("users"),
-        F.try_sum("actionStaylong").alias("total_stay"),
+        exact_total("actionStaylong").alias("total_stay"),
     )
 
 
@@ -81,7 +86,7 @@ def channel_daily_dwell(actions: DataFrame) -> DataFrame:
     agg = dated.groupBy("event_date", "channel").agg(
         F.count(F.lit(1)).alias("actions"),
         F.count_distinct("guid").alias("users"),
-        F.try_sum("actionStaylong").alias("total_stay"),
+        exact_total("actionStaylong").alias("total_stay"),
     )
     return agg.withColumn("avg_stay", F.col("total_stay").cast("double") / F.col("actions"))
 
@@ -107,7 +112,7 @@ def daily_active_users(logs: DataFrame) -> DataFrame:
 
 
 def session_span(events: DataFrame) -> DataFrame:
-    """Per (guid, sessionId): rows, distinct event ids, first and last time, length in ms."""
+    """Per (guid, sessionId): rows, distinct event ids, first and last time, length in ms (null beyond 64 bits)."""
     agg = events.groupBy("guid", "sessionId").agg(
         F.count(F.lit(1)).alias("events"),
         F.count_distinct("eventId").alias("distinct_events"),
@@ -121,7 +126,7 @@ def session_span(events: DataFrame) -> DataFrame:
         "distinct_events",
         epoch_ms_to_timestamp("_first").alias("first_ts"),
         epoch_ms_to_timestamp("_last").alias("last_ts"),
-        (F.col("_last") - F.col("_first")).alias("duration_ms"),
+        F.try_subtract("_last", "_first").alias("duration_ms"),
     )
 
 
@@ -137,3 +142,34 @@ def map_key_stats(df: DataFrame, col: str) -> DataFrame:
         F.count_distinct("info_value").alias("distinct_values"),
         F.max(F.char_length("info_value")).alias("max_length"),
     )
+
+
+def top_values_by_day(events: DataFrame, value: Column, time_ms: str, user: str, top: int) -> DataFrame:
+    """Per UTC date, the ``top`` values that most users have: event_date, position, value, users, events.
+
+    Values with equally many users share a position and are all kept. Null and
+    empty values count nowhere. Every task drops what cannot be among the first
+    before a date's values meet.
+    """
+    dated = events.select(epoch_ms_to_utc_date(time_ms).alias("event_date"), value.alias("value"), user)
+    counted = dated.where("event_date is not null and value <> ''").groupBy("event_date", "value").agg(
+        F.count_distinct(user).alias("users"), F.count(F.lit(1)).alias("events")
+    )
+    position = F.rank().over(Window.partitionBy("event_date").orderBy(F.desc("users")))
+    ranked = counted.withColumn("position", position).where(F.col("position") <= top)
+    return ranked.select("event_date", "position", "value", "users", "events")
+
+
+def retention(events: DataFrame, user: str, time_ms: str) -> DataFrame:
+    """Users by first active UTC date and days since: cohort_date, days_after, users, cohort_users.
+
+    A user's events are reduced to their distinct dates before the shuffle.
+    """
+    dated = events.select(user, epoch_ms_to_utc_date(time_ms).alias("date")).where("date is not null")
+    days = dated.groupBy(user).agg(F.collect_set("date").alias("dates"))
+    active = days.select(F.array_min("dates").alias("cohort_date"), F.explode("dates").alias("date"))
+    counted = active.groupBy("cohort_date", F.date_diff("date", "cohort_date").alias("days_after")).agg(
+        F.count(F.lit(1)).alias("users")
+    )
+    started = F.max(F.when(F.col("days_after") == 0, F.col("users"))).over(Window.partitionBy("cohort_date"))
+    return counted.select("cohort_date", "days_after", "users", started.alias("cohort_users"))

@@ -14,7 +14,7 @@ from eventfold.operators import analytics, changes, gaps, nested
 from eventfold.schemas import EVENT_LOG, LOG_RECORD
 from eventfold.session import scratch_path
 from eventfold.sinks import files
-from eventfold.sources.logs import decode_log, malformed, ok_events
+from eventfold.sources.logs import decode_log, malformed, ok_events, replay_records
 from eventfold.sources.tables import read_table
 
 POSITION = ["topic", "partition", "offset"]
@@ -52,6 +52,15 @@ def log_records_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return drop_redelivered(log_records(spark, tables_dir))
 
 
+def log_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored log as outbound records, each position once, written out and returned as stored.
+
+    A folder stands in for the log that the records would be sent to.
+    """
+    once = drop_redelivered(log_records(spark, tables_dir))
+    return files.write_and_read_back(spark, replay_records(once), scratch_path(spark, "log-replay"))
+
+
 def log_partition_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per (topic, partition): records, positions, redeliveries, offset range, gaps, null keys,
     tombstones and records without a time.
@@ -227,6 +236,20 @@ FROM (SELECT *, row_number() OVER (PARTITION BY topic, "partition", "offset") AS
 WHERE rn = 1
 """
 
+LOG_REPLAY_SQL = f"""
+WITH r AS (
+  SELECT *, CASE WHEN epoch_ms("timestamp") <> -1 THEN epoch_ms("timestamp") END AS ms FROM ({LOG_RECORDS_DEDUP_SQL})
+)
+SELECT topic, "partition", key, value,
+       list_concat(
+         coalesce(headers, []),
+         [{{'key': 'source-offset', 'value': encode("offset"::VARCHAR)}}],
+         CASE WHEN ms IS NULL THEN [] ELSE [{{'key': 'record-time', 'value': encode(ms::VARCHAR)}}] END
+       ) AS headers,
+       ms AS "timestamp"
+FROM r
+"""
+
 LOG_PARTITION_STATS_SQL = """
 WITH p AS (
   SELECT topic, "partition", "offset", count(*) AS copies, bool_or(key IS NULL) AS nk,

@@ -139,3 +139,23 @@ def encode_log(
         carried.alias("headers"),
         (F.col(timestamp).cast("bigint") if timestamp else F.lit(None).cast("bigint")).alias("timestamp"),
     )
+
+
+def replay_records(records: DataFrame) -> DataFrame:
+    """Stored records as outbound ones for the same topic and partition: key, value and headers unchanged.
+
+    A replayed record gets a new offset and, from some sinks, a new time. The
+    headers ``source-offset`` and ``record-time`` (epoch ms) therefore follow
+    its own, in decimal digits; without a record time the second is left out.
+    """
+    time = F.unix_millis(no_time_to_null("timestamp"))
+
+    def header(name: str, number: Column) -> Column:
+        return F.struct(F.lit(name).alias("key"), number.cast("string").cast("binary").alias("value"))
+
+    own = F.coalesce(F.col("headers").cast(HEADERS), F.array().cast(HEADERS))
+    origin = F.array(header("source-offset", F.col("offset")))
+    timed = F.when(time.isNull(), F.array().cast(HEADERS)).otherwise(F.array(header("record-time", time)))
+    return records.select(
+        "topic", "partition", "key", "value", F.concat(own, origin, timed).alias("headers"), time.alias("timestamp")
+    )

@@ -77,7 +77,7 @@ def session_totals(spark: SparkSession, lines: DataFrame, out: str, checkpoint:
 
 
 def _dwell(actions: DataFrame, approx_users: bool) -> DataFrame:
-    aggs = [F.count(F.lit(1)).alias("actions"), F.try_sum("actionStaylong").alias("total_stay")]
+    aggs = [F.count(F.lit(1)).alias("actions"), analytics.exact_total("actionStaylong").alias("total_stay")]
     if not approx_users:
         return actions.groupBy("channel", "eventId").agg(*aggs)
     agg = actions.groupBy("channel", "eventId").agg(*aggs, _sketch("guid").alias("_users"))
@@ -93,7 +93,7 @@ def channel_dwell(spark: SparkSession, lines: DataFrame, out: str, checkpoint: s
 def keyed_running_totals(spark: SparkSession, lines: DataFrame, out: str, checkpoint: str) -> StreamJob:
     """Running action count and stay total per user."""
     agg = parsing.parse_actions(lines).groupBy("guid").agg(
-        F.count(F.lit(1)).alias("actions"), F.try_sum("actionStaylong").alias("total_stay")
+        F.count(F.lit(1)).alias("actions"), analytics.exact_total("actionStaylong").alias("total_stay")
     )
     return _changes_job(spark, agg, out, checkpoint, ["guid"])
 
@@ -201,6 +201,50 @@ def event_logs_by_date(spark: SparkSession, logs: DataFrame, out: str, checkpoin
     return StreamJob([writer], _read_back(spark, out, EVENT_LOG_DT, fmt))
 
 
+ENRICHED_EVENT = T.StructType(
+    [
+        *EVENT_LOG.fields,
+        T.StructField("gender", T.StringType()),
+        T.StructField("user_name", T.StringType()),
+        T.StructField("event_date", T.DateType()),
+    ]
+)
+#: Profiles are sent to every task up to this size, in bytes of text and numbers; a few times that in memory.
+BROADCAST_BYTES = 32 << 20
+#: Beyond it, events of one user are spread over so many tasks.
+USER_PARTS = 16
+
+
+def with_profiles(logs: DataFrame, profiles: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Event logs with ``gender`` and ``user_name`` of the profile whose ``uid`` is their ``guid``, else null.
+
+    Every event stays exactly once: of several profiles of one user, one is
+    used. One user can have a large share of all events, so events are not
+    shuffled while the profiles are small; otherwise each user's events are
+    dealt over several tasks, and the profile goes to all of them.
+    """
+    one = F.min(F.struct("gender", F.col("name").alias("user_name"))).alias("profile")
+    users = profiles.groupBy(F.col("uid").alias("guid")).agg(one).select("guid", "profile.*")
+    text = [F.coalesce(F.octet_length(c), F.lit(0)) for c in ("gender", "name")]
+    size = profiles.agg(F.sum(text[0] + text[1] + 8)).first()[0] or 0
+    if size <= broadcast_bytes:
+        joined = logs.join(F.broadcast(users), "guid", "left")
+    else:
+        part = F.pmod(F.xxhash64("timeStamp", "eventId", "sessionId"), F.lit(USER_PARTS)).cast("int")
+        parts = users.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(USER_PARTS - 1))))
+        joined = logs.withColumn("_part", part).join(parts, ["guid", "_part"], "left")
+    return joined.select(*EVENT_LOG.names, "gender", "user_name")
+
+
+def enriched_event_logs(
+    spark: SparkSession, logs: DataFrame, profiles: DataFrame, out: str, checkpoint: str
+) -> StreamJob:
+    """Event logs with their users' profiles, stored once each, one folder per UTC ``event_date``."""
+    dated = with_profiles(logs, profiles).withColumn("event_date", epoch_ms_to_utc_date("timeStamp"))
+    writer = S.append_files(dated, out, checkpoint, partition_by=["event_date"])
+    return StreamJob([writer], _read_back(spark, out, ENRICHED_EVENT))
+
+
 def stu_stream_view(spark: SparkSession, lines: DataFrame, out: str, checkpoint: str) -> StreamJob:
     """The stu view over streamed people lines, timed from ts_ms under a
     never-decreasing (zero-delay) watermark; ``select * from stu`` runs continuously."""

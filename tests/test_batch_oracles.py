@@ -20,12 +20,16 @@ CASES = {
     "daily_active_users": (event_logs.daily_active_users, event_logs.DAILY_ACTIVE_USERS_SQL),
     "event_logs_dedup": (event_logs.event_logs_dedup, event_logs.EVENT_LOGS_DEDUP_SQL),
     "event_log_sessions": (event_logs.event_log_sessions, event_logs.EVENT_LOG_SESSIONS_SQL),
+    "purchase_funnel": (event_logs.purchase_funnel, event_logs.PURCHASE_FUNNEL_SQL),
+    "daily_top_keywords": (event_logs.daily_top_keywords, event_logs.DAILY_TOP_KEYWORDS_SQL),
+    "user_retention": (event_logs.user_retention, event_logs.USER_RETENTION_SQL),
     "event_info_key_stats": (event_logs.event_info_key_stats, event_logs.EVENT_INFO_KEY_STATS_SQL),
     "event_info_promote": (event_logs.event_info_promote, event_logs.EVENT_INFO_PROMOTE_SQL),
     "event_info_entries": (event_logs.event_info_entries, event_logs.EVENT_INFO_ENTRIES_SQL),
     "log_decode": (logs.log_decode, logs.LOG_DECODE_SQL),
     "log_headers": (logs.log_headers, logs.LOG_HEADERS_SQL),
     "log_records_dedup": (logs.log_records_dedup, logs.LOG_RECORDS_DEDUP_SQL),
+    "log_replay": (logs.log_replay, logs.LOG_REPLAY_SQL),
     "log_partition_stats": (logs.log_partition_stats, logs.LOG_PARTITION_STATS_SQL),
     "log_offset_gaps": (logs.log_offset_gaps, logs.LOG_OFFSET_GAPS_SQL),
     "session_event_rejects": (sessions.session_event_rejects, sessions.SESSION_EVENT_REJECTS_SQL),
@@ -39,6 +43,7 @@ CASES = {
     "friend_counts": (profiles.friend_counts, profiles.FRIEND_COUNTS_SQL),
     "score_stats": (students.score_stats, students.SCORE_STATS_SQL),
     "cdc_apply": (accounts.cdc_apply, accounts.CDC_APPLY_SQL),
+    "account_history": (accounts.account_history, accounts.ACCOUNT_HISTORY_SQL),
 }
 
 

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 
 from eventfold.functions.json import parse_object
 from eventfold.functions.time import epoch_ms_to_timestamp, epoch_ms_to_utc_date
-from eventfold.operators.analytics import channel_dwell, score_stats
+from eventfold.operators.analytics import channel_dwell, score_stats, session_span
 from eventfold.plans import logs
+from eventfold.sinks.files import read_csv, write_csv
 
 
 def test_times_beyond_the_calendar_are_null(spark):
@@ -22,6 +23,25 @@ def test_overflowing_total_is_null_and_other_groups_stay(spark):
     assert {r.channel: r.total_stay for r in channel_dwell(df).collect()} == {"app": None, "web": 5}
 
 
+def test_a_total_that_fits_does_not_depend_on_the_order_of_its_values(spark):
+    for values in ((2**62, 2**62, -(2**62)), (2**62, -(2**62), 2**62)):
+        df = spark.createDataFrame([("app", "e", 1, v) for v in values], "channel string, eventId string, guid long, actionStaylong long")
+        assert channel_dwell(df.coalesce(1)).first().total_stay == 2**62
+
+
+def test_session_longer_than_64_bits_has_no_length(spark):
+    df = spark.createDataFrame([(1, "s", "e", 2**63 - 1), (1, "s", "e", -5), (2, "s", "e", 7)], "guid long, sessionId string, eventId string, timeStamp long")
+    assert {r.guid: (r.events, r.duration_ms) for r in session_span(df).collect()} == {1: (2, None), 2: (1, 0)}
+
+
+def test_csv_gives_back_every_text(spark, tmp_path):
+    texts = [None, "", "\x01", "\\N", "\\", "\\n", "a\nb\r\nc", '"', ' "x", ', "\\b\\", "é🎉"]
+    df = spark.createDataFrame([(i if i % 2 else None, t) for i, t in enumerate(texts)], "n int, name string")
+    write_csv(df, str(tmp_path / "csv"))
+    found = read_csv(spark, str(tmp_path / "csv"), df.schema)
+    assert sorted(map(repr, found.collect())) == sorted(map(repr, df.collect()))
+
+
 def test_mean_score_is_neither_rounded_nor_bounded(spark):
     df = spark.createDataFrame([("a", 1e-7), ("a", 3e-7), ("b", 1e40)], "gender string, score double")
     found = {r.gender: r.avg_score for r in score_stats(df).collect()}
