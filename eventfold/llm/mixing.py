@@ -51,10 +51,11 @@ def source_targets(sizes: DataFrame, weights: tuple, share: float, most_copies:
         .withColumn("left", F.sum("source_size").over(everything) * share - F.coalesce(F.sum("stop").over(earlier), F.lit(0.0)))
         .withColumn("sharing", F.sum("weight").over(everything) - F.coalesce(F.sum("weight").over(earlier), F.lit(0.0)))
         .withColumn("level", F.col("left") / F.col("sharing"))
+        .withColumn("place", F.row_number().over(by_stop))
     )
     # The first source that the level does not lift to its stop sets the level of all after it.
     rests = F.col("level") * F.col("weight") < F.col("stop")
-    level = F.min_by(F.when(rests, F.col("level")), F.when(rests, F.col("stop") / F.col("weight"))).over(everything)
+    level = F.min_by(F.when(rests, F.col("level")), F.when(rests, F.col("place"))).over(everything)
     return levelled.select("source", "source_size", F.coalesce(F.least("stop", level * F.col("weight")), F.col("stop")).alias("target"))
 
 

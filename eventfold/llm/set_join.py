@@ -25,11 +25,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventfold.llm.similar_sets import links_in_groups
-from eventfold.llm.tasks import text_rows, with_text_results
+from eventfold.llm.tasks import text_rows, utf8_bytes, with_text_results
 from eventfold.llm.textcodes import mix, shingle_sets
 from eventfold.session import scratch_path
 
 SHINGLE_WORDS = 3
+#: Bytes that a word and its gap take on average, to tell how many documents have about the same size.
+WORD_BYTES = 7
 
 
 def size_bands(largest: int, percent: int) -> np.ndarray:
@@ -94,17 +96,17 @@ def _sets(texts: list[bytes | None]) -> list[list]:
 
 
 def _allotment(rows: DataFrame, percent: int) -> tuple[np.ndarray, dict[int, tuple[int, int]]]:
-    """Bands up to the longest text, and the segments of each, from how many documents have how many words."""
-    words = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0))
+    """Bands up to the longest text, and the segments of each, from how many documents have about its size."""
+    size, ratio = utf8_bytes(), float(np.log(100 / percent))
     # A band is a tenth wider than the last, so there are few of them at any size.
-    scale = F.floor(F.log(F.greatest(words - SHINGLE_WORDS + 1, F.lit(1))) / F.log(F.lit(100 / percent))).cast("int")
-    counts = rows.groupBy(scale.alias("scale")).agg(F.count("*").alias("n"), F.max(words).alias("words")).collect()
-    edges = size_bands(max((r.words for r in counts), default=1), percent)
+    scale = F.floor(F.log(F.greatest(size / WORD_BYTES, F.lit(1))) / ratio).cast("int")
+    counts = rows.groupBy(scale.alias("scale")).agg(F.count("*").alias("n"), F.max(size).alias("longest")).collect()
+    edges = size_bands(max((r.longest // 2 + 1 for r in counts), default=1), percent)
     documents = {r.scale: r.n for r in counts}
     plan = {}
     for band, (first, after) in enumerate(zip(edges[:-1].tolist(), edges[1:].tolist())):
         if differences := (after - 1) * (100 - percent) // percent:
-            near = int(np.log(after) / np.log(100 / percent))
+            near = int(np.log(after) / ratio)
             plan[band] = allot(differences, first, sum(documents.get(near + i, 0) for i in (-1, 0, 1)))
     return edges, plan
 
