@@ -118,6 +118,12 @@ def action_rejects(lines: DataFrame) -> DataFrame:
     return _rejects(staged, reason, ["value"])
 
 
+def sort_actions(lines: DataFrame) -> DataFrame:
+    """Every line once: its action, or its text as ``value`` with the ``reason`` why it is rejected."""
+    staged, values, reason = _actions_checked(lines)
+    return staged.select(*values, F.when(reason.isNotNull(), F.col("value")).alias("value"), reason.alias("reason"))
+
+
 # --- JSON session events ------------------------------------------------------
 
 
@@ -138,6 +144,13 @@ def decode_session_events(lines: DataFrame, text_col: str = "value") -> DataFram
     return parsed.select(*values, F.when(~ok, F.col("_text")).alias("corrupt_record"))
 
 
+def sort_session_events(lines: DataFrame, text_col: str = "value") -> DataFrame:
+    """Every line once: its event, or its text as ``value`` with ``reason`` ``corrupt``."""
+    parsed, ok, values = _session_staged(lines, text_col)
+    bad = ~F.coalesce(ok, F.lit(False))
+    return parsed.select(*values, F.when(bad, F.col("_text")).alias("value"), F.when(bad, F.lit("corrupt")).alias("reason"))
+
+
 def well_formed_session_events(lines: DataFrame, text_col: str = "value") -> DataFrame:
     """Only the well-formed lines, decoded; each line is parsed once."""
     parsed, ok, values = _session_staged(lines, text_col)

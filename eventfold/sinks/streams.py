@@ -10,7 +10,10 @@ Two shapes of output:
   batch rewrites the same folder and a batch writes no more than it changed.
   The current row of every key is found on reading (``read_latest``): the one
   of the greatest batch id, or of the greatest position that the rows carry.
-  ``compact_changes`` stores that table so that later reads skip old folders.
+  Every so many batches the current table is stored as a whole, and readers
+  start from the newest such table, so they never scan a stream's whole past.
+- ``new_positions``: for logs that deliver records more than once. Each
+  position is stored once; the positions seen so far are kept as ranges.
 """
 
 from __future__ import annotations
@@ -21,7 +24,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from eventfold.operators.position_ranges import merge_ranges, outside_ranges, ranges_of
+
 BATCH_COLUMN = "batch_id"
+#: Batches between two stored tables of ``batch_changes``.
+COMPACT_EVERY = 50
+#: Where they are stored, inside the folder of changes; readers of that folder pass it over.
+TABLES = "_tables"
 
 # The short name "avro" needs the external module registered; the file
 # format class ships with Spark and serves reads and writes alike.
@@ -68,16 +77,26 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def batch_changes(
-    df: DataFrame, path: str, checkpoint: str, fold: Callable[[DataFrame], DataFrame] | None = None
+    df: DataFrame,
+    path: str,
+    checkpoint: str,
+    keys: list[str],
+    order: list[str] | None = None,
+    fold: Callable[[DataFrame], DataFrame] | None = None,
+    compact_every: int = COMPACT_EVERY,
 ) -> DataStreamWriter:
     """The rows each batch changed, in ``path/batch_id=<n>``, rewritten on replay.
 
-    ``fold`` reduces a batch of changes to its latest row per key before it is stored.
+    ``fold`` reduces a batch of changes to its latest row per key before it is
+    stored. After every ``compact_every`` batches the current table is stored
+    for readers, see ``compact_changes``.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         changed = fold(batch) if fold else batch
         changed.write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
+        if (batch_id + 1) % compact_every == 0:
+            compact_changes(batch.sparkSession, path, keys, order)
 
     return (
         df.writeStream.outputMode("update")
@@ -86,6 +105,40 @@ def batch_changes(
     )
 
 
+def new_positions(
+    df: DataFrame,
+    path: str,
+    checkpoint: str,
+    keys: list[str],
+    position: str,
+    rows: Callable[[DataFrame], DataFrame] | None = None,
+    partition_by: list[str] | None = None,
+) -> DataStreamWriter:
+    """Store the first record of every position, as ``rows`` makes it, in ``path/rows``; drop later copies.
+
+    Next to it, ``path/seen`` has the ranges of positions seen up to each
+    batch. A replayed batch starts from those of the batch before it and
+    rewrites its own rows and ranges. Each batch is read once.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        batch = batch.persist()
+        fresh, ranges = batch.dropDuplicates([*keys, position]), ranges_of(batch, keys, position)
+        before = _newest_version(spark, f"{path}/seen", f"{BATCH_COLUMN}=", below=batch_id)
+        if before is not None:
+            seen = spark.read.parquet(f"{path}/seen/{BATCH_COLUMN}={before}")
+            fresh = outside_ranges(fresh, seen, keys, position)
+            ranges = merge_ranges(ranges.unionByName(seen), keys)
+        stored = (rows(fresh) if rows else fresh).withColumn(BATCH_COLUMN, F.lit(batch_id))
+        writer = stored.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*(partition_by or []), BATCH_COLUMN).parquet(f"{path}/rows")
+        ranges.write.mode("overwrite").parquet(f"{path}/seen/{BATCH_COLUMN}={batch_id}")
+        batch.unpersist()
+
+    return df.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
+
+
 def write_base_table(table: DataFrame, path: str) -> None:
     """Store the table that changes start from, as batch -1, once; a restarted job finds it and leaves it."""
     base = f"{path}/{BATCH_COLUMN}=-1"
@@ -94,27 +147,21 @@ def write_base_table(table: DataFrame, path: str) -> None:
 
 
 def read_latest(
-    spark: SparkSession,
-    path: str,
-    keys: list[str],
-    compacted: str | None = None,
-    through: int | None = None,
-    order: list[str] | None = None,
+    spark: SparkSession, path: str, keys: list[str], order: list[str] | None = None, through: int | None = None
 ) -> DataFrame:
     """Each key's row with the greatest ``order`` columns, by default from the latest batch that changed it.
 
-    One grouped ``max`` over (order, row): partial aggregation keeps it to
-    one row per key and task before the shuffle. With ``compacted`` (see
-    ``compact_changes``), the newest stored table is combined with the batch
-    folders after it only; older folders are pruned from the scan. ``through``
-    ignores batches after the given id.
+    Starts from the newest stored table (see ``compact_changes``) and reads
+    only the batch folders after it. One grouped ``max`` over (order, row)
+    keeps one row per key and task before the shuffle. ``through`` ignores
+    batches after the given id.
     """
     changes = spark.read.parquet(path)
     if through is not None:
         changes = changes.where(F.col(BATCH_COLUMN) <= F.lit(through))
-    upto = _newest_version(spark, compacted, "upto=") if compacted else None
+    upto = _newest_version(spark, f"{path}/{TABLES}", "upto=", None if through is None else through + 1)
     if upto is not None:
-        stored = spark.read.parquet(f"{compacted}/upto={upto}").withColumn(BATCH_COLUMN, F.lit(upto))
+        stored = spark.read.parquet(f"{path}/{TABLES}/upto={upto}").withColumn(BATCH_COLUMN, F.lit(upto))
         changes = changes.where(F.col(BATCH_COLUMN) > F.lit(upto)).unionByName(stored)
     order = order or [BATCH_COLUMN]
     values = [c for c in changes.columns if c not in (*keys, *order, BATCH_COLUMN)]
@@ -124,25 +171,22 @@ def read_latest(
     return latest.select(*[F.col(c) if c in keys else F.col(f"_best.{c}").alias(c) for c in ordered])
 
 
-def compact_changes(
-    spark: SparkSession, path: str, keys: list[str], compacted: str, order: list[str] | None = None
-) -> int:
-    """Store the current table as of the newest batch under ``compacted/upto=<id>``.
+def compact_changes(spark: SparkSession, path: str, keys: list[str], order: list[str] | None = None) -> int:
+    """Store the current table as of the newest batch, and return that batch's id.
 
-    Later reads with ``compacted`` then scan that table and newer batch folders
-    only, so reading stays proportional to the table, not to the stream's age.
-    Returns the batch id the stored table covers.
+    Readers switch to it once it is complete. They then no longer read the
+    folders of that batch and of those before it, so a retention job may
+    remove these when reads that began earlier have ended.
     """
     newest = spark.read.parquet(path).agg(F.max(BATCH_COLUMN)).first()[0]
-    current = read_latest(spark, path, keys, compacted, newest, order)
-    target = f"{compacted}/upto={newest}"
+    target = f"{path}/{TABLES}/upto={newest}"
     if not path_exists(spark, target + "/_SUCCESS"):
-        current.write.mode("overwrite").parquet(target)
+        read_latest(spark, path, keys, order, newest).write.mode("overwrite").parquet(target)
     return int(newest)
 
 
-def _newest_version(spark: SparkSession, root: str, prefix: str) -> int | None:
-    """The greatest ``<prefix><n>`` folder under ``root`` that was completely written."""
+def _newest_version(spark: SparkSession, root: str, prefix: str, below: int | None = None) -> int | None:
+    """The greatest ``<prefix><n>`` folder under ``root`` that was completely written, with n less than ``below``."""
     jvm = spark.sparkContext._jvm
     base = jvm.org.apache.hadoop.fs.Path(root)
     fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -153,4 +197,4 @@ def _newest_version(spark: SparkSession, root: str, prefix: str) -> int | None:
         name = status.getPath().getName()
         if name.startswith(prefix) and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
             versions.append(int(name[len(prefix):]))
-    return max(versions) if versions else None
+    return max((n for n in versions if below is None or n < below), default=None)

@@ -27,10 +27,11 @@ from eventfold.operators import analytics, changes, parsing, views
 from eventfold.plans.people import stu_view
 from eventfold.schemas import EVENT_LOG, SESSION_EVENT, USER_ACTION
 from eventfold.sinks import streams as S
-from eventfold.sources.logs import encode_log, malformed, ok_events
+from eventfold.sources.logs import decode_events, encode_log
 from eventfold.streaming.runner import use_rocksdb_state
 
 POSITION = ["topic", "partition", "offset"]
+LOG_PARTITION = POSITION[:2]
 
 # Distinct counts are estimated with HyperLogLog sketches of 2^14 buckets
 # (about 0.8% relative standard error; exact while a group has few values).
@@ -51,11 +52,12 @@ def _estimate(sketch: str, name: str):
 class StreamJob:
     writers: list[DataStreamWriter]
     result: Callable[[], DataFrame]
+    quarantine: Callable[[], DataFrame] | None = None
 
 
 def _changes_job(spark: SparkSession, agg: DataFrame, out: str, checkpoint: str, keys: list[str]) -> StreamJob:
     use_rocksdb_state(spark)
-    return StreamJob([S.batch_changes(agg, out, checkpoint)], lambda: S.read_latest(spark, out, keys))
+    return StreamJob([S.batch_changes(agg, out, checkpoint, keys)], lambda: S.read_latest(spark, out, keys))
 
 
 # --- running aggregates (update mode, changed rows per batch) -------------------
@@ -263,28 +265,38 @@ def stu_changelog(spark: SparkSession, lines: DataFrame, out: str, checkpoint: s
 
 
 ACTION_DATED = T.StructType(USER_ACTION.fields + [T.StructField("event_date", T.DateType())])
+REJECTED_LINE = T.StructType([T.StructField("value", T.StringType()), T.StructField("reason", T.StringType())])
+OUTCOME = "outcome"
+
+
+def _outcome(reason: str = "reason"):
+    return F.when(F.col(reason).isNull(), F.lit("ok")).otherwise(F.lit("rejected")).alias(OUTCOME)
+
+
+def _read_outcome(spark: SparkSession, path: str, outcome: str, schema: T.StructType) -> Callable[[], DataFrame]:
+    """The stored rows of one outcome; the folders of the other are not read."""
+    stored = T.StructType([*schema.fields, T.StructField(OUTCOME, T.StringType())])
+    return lambda: spark.read.schema(stored).parquet(path).where(F.col(OUTCOME) == outcome).select(schema.names)
+
+
+def _table_and_quarantine(
+    spark: SparkSession, rows: DataFrame, out: str, checkpoint: str, table: T.StructType, by: list[str]
+) -> StreamJob:
+    """Good rows and rejected lines from one parse, in folders of their own that are committed together."""
+    writer = S.append_files(rows.select("*", _outcome()), out, checkpoint, partition_by=[OUTCOME, *by])
+    ok, rejected = (_read_outcome(spark, out, o, s) for o, s in (("ok", table), ("rejected", REJECTED_LINE)))
+    return StreamJob([writer], ok, rejected)
 
 
 def actions_by_date(spark: SparkSession, lines: DataFrame, out: str, checkpoint: str) -> StreamJob:
     """Valid action lines to Parquet by UTC action date; rejected lines, with reason, to a quarantine."""
-    good = parsing.parse_actions(lines).withColumn("event_date", epoch_ms_to_utc_date("actionTime"))
-    bad = parsing.action_rejects(lines)
-    writers = [
-        S.append_files(good, f"{out}/table", f"{checkpoint}/table", partition_by=["event_date"]),
-        S.append_files(bad, f"{out}/quarantine", f"{checkpoint}/quarantine"),
-    ]
-    return StreamJob(writers, _read_back(spark, f"{out}/table", ACTION_DATED))
+    rows = parsing.sort_actions(lines).withColumn("event_date", epoch_ms_to_utc_date("actionTime"))
+    return _table_and_quarantine(spark, rows, out, checkpoint, ACTION_DATED, ["event_date"])
 
 
 def session_events_ingest(spark: SparkSession, lines: DataFrame, out: str, checkpoint: str) -> StreamJob:
     """Well-formed JSON session events to a Parquet table; malformed lines, whole, to a quarantine."""
-    good = parsing.well_formed_session_events(lines)
-    bad = parsing.corrupt_session_lines(lines)
-    writers = [
-        S.append_files(good, f"{out}/table", f"{checkpoint}/table"),
-        S.append_files(bad, f"{out}/quarantine", f"{checkpoint}/quarantine"),
-    ]
-    return StreamJob(writers, _read_back(spark, f"{out}/table", SESSION_EVENT))
+    return _table_and_quarantine(spark, parsing.sort_session_events(lines), out, checkpoint, SESSION_EVENT, [])
 
 
 # --- message log --------------------------------------------------------------
@@ -293,11 +305,11 @@ def session_events_ingest(spark: SparkSession, lines: DataFrame, out: str, check
 def log_records_dedup(spark: SparkSession, records: DataFrame, out: str, checkpoint: str) -> StreamJob:
     """Pass each log position on once; later copies, in any batch or after a restart, are dropped.
 
-    The seen positions are streaming state (RocksDB), so the check is exact.
+    Seen positions are kept as ranges, so the check is exact and what it keeps
+    follows the number of gaps in the log, not its length.
     """
-    use_rocksdb_state(spark)
-    first = records.dropDuplicates(POSITION)
-    return StreamJob([S.append_files(first, out, checkpoint)], lambda: spark.read.parquet(out))
+    writer = S.new_positions(records, out, checkpoint, LOG_PARTITION, "offset")
+    return StreamJob([writer], lambda: spark.read.parquet(f"{out}/rows").select(records.columns))
 
 
 LOG_EVENTS_DT = T.StructType(
@@ -311,22 +323,32 @@ LOG_EVENTS_DT = T.StructType(
 )
 
 
+LOG_REJECTED = T.StructType([*LOG_EVENTS_DT.fields[:3], T.StructField("raw_value", T.StringType())])
+
+
+def _sorted_records(records: DataFrame) -> DataFrame:
+    """Decoded records, and malformed ones with the text of their value; tombstones are left out."""
+    decoded = decode_events(records, keep=[*POSITION, "value"]).where("status <> 'tombstone'")
+    bad = F.when(F.col("status") == "malformed", X.utf8_text_replacing_invalid("value"))
+    return decoded.select(
+        *POSITION,
+        *EVENT_LOG.names,
+        bad.alias("raw_value"),
+        epoch_ms_to_utc_date("timeStamp").alias("dt"),
+        F.when(F.col("status") == "ok", F.lit("ok")).otherwise(F.lit("rejected")).alias(OUTCOME),
+    )
+
+
 def log_to_parquet_by_date(spark: SparkSession, records: DataFrame, out: str, checkpoint: str) -> StreamJob:
     """Decoded, well-formed records once per position, to Parquet by UTC event date ``dt``.
 
-    Malformed payloads go to a quarantine (position and value text) as they
-    are delivered, so that query keeps no state; tombstones are skipped.
+    Malformed payloads go to a quarantine (position and value text), also once;
+    tombstones are skipped.
     """
-    use_rocksdb_state(spark)
-    once = records.select(*POSITION, "value").dropDuplicates(POSITION)
-    good = ok_events(once).withColumn("dt", epoch_ms_to_utc_date("timeStamp"))
-    raw = records.select(*POSITION, "value")
-    bad = malformed(raw, [*[F.col(c) for c in POSITION], X.utf8_text_replacing_invalid("value").alias("raw_value")])
-    writers = [
-        S.append_files(good, f"{out}/table", f"{checkpoint}/table", partition_by=["dt"]),
-        S.append_files(bad, f"{out}/quarantine", f"{checkpoint}/quarantine"),
-    ]
-    return StreamJob(writers, _read_back(spark, f"{out}/table", LOG_EVENTS_DT))
+    needed = records.select(*POSITION, "value")
+    writer = S.new_positions(needed, out, checkpoint, LOG_PARTITION, "offset", _sorted_records, [OUTCOME, "dt"])
+    ok, bad = (_read_outcome(spark, f"{out}/rows", o, s) for o, s in (("ok", LOG_EVENTS_DT), ("rejected", LOG_REJECTED)))
+    return StreamJob([writer], ok, bad)
 
 
 KV_STORED = T.StructType(
@@ -356,7 +378,7 @@ def kv_snapshot(spark: SparkSession, records: DataFrame, out: str, checkpoint: s
             "topic", "partition", X.utf8_text("key").alias("key"), X.utf8_text("value").alias("value"), "offset"
         )
 
-    return StreamJob([S.batch_changes(records, out, checkpoint, _latest_values)], result)
+    return StreamJob([S.batch_changes(records, out, checkpoint, KV_KEYS, ["offset"], _latest_values)], result)
 
 
 ACCOUNT_VALUES = ["name", "balance", "status"]
@@ -390,7 +412,7 @@ def apply_account_changes(
         stored = S.read_latest(spark, out, ["acct_id"], order=CHANGE_ORDER).where(F.col("_op") != F.lit("d"))
         return stored.select("acct_id", *ACCOUNT_VALUES, F.col("_seq").alias("last_seq"))
 
-    return StreamJob([S.batch_changes(change_stream, out, checkpoint, _latest_changes)], result)
+    return StreamJob([S.batch_changes(change_stream, out, checkpoint, ["acct_id"], CHANGE_ORDER, _latest_changes)], result)
 
 
 OUTBOUND_READ = T.StructType(

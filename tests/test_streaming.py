@@ -199,7 +199,7 @@ def test_session_ingest_quarantines_bad_lines(spark):
     land.add([("not json",), ("{}",)])
     job = land.run(jobs.session_events_ingest)
     assert bag(job.result().collect()) == bag([(1, "s", "e01", 5), (None, None, None, None)])
-    quarantine = spark.read.parquet(f"{land.out}/quarantine")
+    quarantine = job.quarantine()
     assert sorted(r.value for r in quarantine.collect()) == ['not json', '{"eventTime":"5"}']
 
 
@@ -214,7 +214,7 @@ def test_action_ingest_partitions_by_date_and_quarantines(spark):
         (1, 86400001, "click", 5, "app", dt.date(1970, 1, 2)),
         (2, 5, "view", -1, None, dt.date(1970, 1, 1)),
     ]
-    quarantine = spark.read.parquet(f"{land.out}/quarantine")
+    quarantine = job.quarantine()
     assert sorted(tuple(r) for r in quarantine.collect()) == [("1,2,click", "too_few_fields"), ("x,5,view,1,web", "bad_number")]
 
 
@@ -228,7 +228,7 @@ def test_log_to_parquet_skips_tombstones_and_copies(spark):
     job = land.run(jobs.log_to_parquet_by_date)
     rows = [(r.offset, r.guid, r.eventInfo, r.dt) for r in job.result().collect()]
     assert rows == [(1, 1, {}, dt.date(1970, 1, 2))]
-    quarantine = spark.read.parquet(f"{land.out}/quarantine")
+    quarantine = job.quarantine()
     assert [(r.offset, r.raw_value) for r in quarantine.collect()] == [(3, '{"guid":1')]
 
 
@@ -244,20 +244,44 @@ def test_hourly_counts_stay_complete_for_late_rows(spark):
     assert got == [(0, 1, "View", 1), (5, 6, "view", 3), (6, 7, "click", 1)]
 
 
-def test_compacted_changes_read_like_all_batches(spark):
-    from eventfold.sinks.streams import compact_changes, read_latest
+def test_stored_tables_read_like_all_batches(spark):
+    from eventfold.operators import analytics
+    from eventfold.sinks.streams import batch_changes, read_latest
+
+    def counts(spark, lines, out, checkpoint):
+        writer = batch_changes(analytics.word_count(lines), out, checkpoint, ["word"], compact_every=2)
+        return jobs.StreamJob([writer], lambda: read_latest(spark, out, ["word"]))
 
     land = Landing(spark, "compact", TEXT_LINE, fmt="text")
-    land.add([("a b",)])
-    land.add([("b c",)])
-    land.run(jobs.word_counts)
-    stored = f"{land.out}-compacted"
-    upto = compact_changes(spark, land.out, ["word"], stored)
-    land.add([("a d",)])
-    land.run(jobs.word_counts)
-    full = {r.word: r["count"] for r in read_latest(spark, land.out, ["word"]).collect()}
-    compacted = read_latest(spark, land.out, ["word"], stored)
-    assert {r.word: r["count"] for r in compacted.collect()} == full == {"a": 2, "b": 2, "c": 1, "d": 1}
-    plan = compacted._sc._jvm.PythonSQLUtils.explainString(compacted._jdf.queryExecution(), "formatted")
+    for text in ("a b", "b c", "a d"):
+        land.add([(text,)])
+    found = land.run(counts).result()
+    assert {r.word: r["count"] for r in found.collect()} == {"a": 2, "b": 2, "c": 1, "d": 1}
+    plan = found._sc._jvm.PythonSQLUtils.explainString(found._jdf.queryExecution(), "formatted")
     pruned = [line for line in plan.splitlines() if line.startswith("PartitionFilters") and "batch_id" in line]
-    assert pruned and all(f"> {upto})" in line for line in pruned), pruned
+    assert pruned and all("> 1)" in line for line in pruned), pruned
+    assert {r.word: r["count"] for r in read_latest(spark, land.out, ["word"], through=0).collect()} == {"a": 1, "b": 1}
+
+
+def test_seen_positions_take_one_row_per_gap(spark):
+    land = Landing(spark, "ranges", LOG_RECORD)
+    land.add([_record(b"a", b"1", i) for i in (*range(65_000, 66_000), 70_000)])
+    land.add([_record(b"a", b"1", i) for i in (*range(65_500, 67_000), 69_999, 70_001, 70_001)])
+    job = land.run(jobs.log_records_dedup)
+    offsets = [r.offset for r in job.result().collect()]
+    assert sorted(offsets) == [*range(65_000, 67_000), 69_999, 70_000, 70_001]
+    seen = spark.read.parquet(f"{land.out}/seen/batch_id=1")
+    assert sorted((r.first, r.last) for r in seen.collect()) == [(65_000, 66_999), (69_999, 70_001)]
+    _drop_last_commit(land.checkpoint)
+    assert sorted(r.offset for r in land.run(jobs.log_records_dedup).result().collect()) == sorted(offsets)
+
+
+def test_malformed_records_are_quarantined_once(spark):
+    land = Landing(spark, "log-quarantine", LOG_RECORD)
+    # made up for the test: a payload cut short, delivered three times
+    land.add([_record(b"1", b'{"guid":1', 3), _record(b"1", b'{"guid":1', 3)])
+    land.add([_record(b"1", b'{"guid":1', 3)])
+    job = land.run(jobs.log_to_parquet_by_date)
+    _drop_last_commit(land.checkpoint)
+    job = land.run(jobs.log_to_parquet_by_date)
+    assert [r.offset for r in job.quarantine().collect()] == [3] and job.result().count() == 0
