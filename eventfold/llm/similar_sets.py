@@ -179,7 +179,11 @@ def links_in_groups(members: DataFrame, sets: DataFrame, percent: int) -> DataFr
         groups = stored(_hubs(large, typical), f"groups-{step}")
         small = met.where(F.col("n") <= SMALL_GROUP).select(*by, "node").join(sets, "node")
         inside = small.groupBy(by).applyInArrow(_links_in_table(percent), "a long, b long")
-        found = stored(inside.unionByName(_alike_pairs(groups, sets, percent)).distinct(), f"links-{step}")
+        found = inside.unionByName(_alike_pairs(groups, sets, percent)).distinct()
+        for end in ("a", "b"):
+            named = components.select(F.col("node").alias(end), F.col("component").alias(f"{end}_component"))
+            found = found.join(named, end, "left").withColumn(end, F.coalesce(f"{end}_component", end)).drop(f"{end}_component")
+        found = stored(found.where("a <> b"), f"links-{step}")
         links = components.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(found)
         if groups.isEmpty():
             return components if found.isEmpty() else connected_components(links)
