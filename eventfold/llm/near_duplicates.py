@@ -143,8 +143,9 @@ def keep_one_of_each_group(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     Rows equal in all columns count as copies of each other, also without words.
     """
-    kept = near_duplicate_groups(docs, percent).where("kept").groupBy("doc_id").agg(F.count("*").alias("_rows"))
-    kept = kept.withColumnRenamed("doc_id", "_id")
-    rows = docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_id"))).drop("_id")
-    once, repeated = rows.where("_rows = 1").drop("_rows"), rows.where("_rows > 1").drop("_rows")
+    kept = near_duplicate_groups(docs, percent).where("kept").groupBy(F.col("doc_id").alias("id")).agg(F.count("*").alias("n"))
+    # The documents' own columns stay inside a struct, so none can clash with these.
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
+    rows = docs.select(row, "doc_id").join(kept, F.col("doc_id").eqNullSafe(F.col("id")))
+    once, repeated = rows.where("n = 1").select("row.*"), rows.where("n > 1").select("row.*")
     return once.unionByName(repeated.dropDuplicates())

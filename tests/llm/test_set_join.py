@@ -118,3 +118,12 @@ def test_near_duplicates_of_a_large_group_equal_all_comparisons(spark, monkeypat
                 low, high = sorted((linked[a], linked[b]))
                 linked = {i: low if g == high else g for i, g in linked.items()}
     assert found == linked
+
+
+def test_kept_documents_have_all_their_columns(spark):
+    text = " ".join(f"w{i}" for i in range(30))
+    rows = [(1, text, "a", 1), (2, text + " end", "b", 2), (3, "", "c", 3), (3, "", "c", 3), (None, None, "d", 4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _id string, n int")
+    kept = near_duplicates.keep_one_of_each_group(docs)
+    assert kept.columns == docs.columns
+    assert sorted((tuple(r) for r in kept.collect()), key=repr) == sorted([rows[0], rows[2], rows[4]], key=repr)
