@@ -1,12 +1,14 @@
 """Mixing document sources to target weights by Pareto order sampling.
 
-A source's target, in words, over its size says how many copies of each of its
-documents the mix wants. The whole part is certain: every document gets that
-many copies. The fraction is an inclusion probability, and some documents get
-one copy more: each draws a random number, documents are ranked by the odds of
-that number over the odds of their inclusion, and the lowest ranks are taken
-until the source's remaining words are filled. A document that is longer than
-what is still missing is passed over.
+Each source has a target in words, and its documents share it by length: a
+document with twice as many binary digits in its word count is wanted twice as
+often, up to a limit. So every document has a number of copies that the mix
+expects of it. The whole part is certain: the document gets that many copies.
+The fraction is its inclusion probability for one copy more: each document
+draws a random number, the documents of a source are ranked by the odds of that
+number over the odds of their inclusion, and the lowest ranks are taken until
+the source's remaining words are filled. A document that is longer than what is
+still missing is passed over.
 
 No source is sorted as a whole. Ranks are cut into ranges whose sizes are
 summed first, so only the range in which the target falls is put in order.
@@ -32,31 +34,74 @@ def count_words(text: str = "text") -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
-def source_targets(sizes: DataFrame, weights: tuple, share: float, most_copies: int) -> DataFrame:
-    """Each source's target in words, from ``source`` and ``source_size`` (one row a source).
+def length_class(size: str = "size") -> Column:
+    """Binary digits of a word count: 1 for one word, 10 for 512 to 1,023."""
+    return F.length(F.bin(size))
+
 
-    Targets follow the weights but stop at ``most_copies`` times the source's
-    size. With the sources in order of that stop over their weight, those that
-    stop come first, so running sums give the level at which the rest share.
+def _share_out(rows: DataFrame, total: Column, group: list[str], name: str) -> DataFrame:
+    """``rows`` with ``share``: what each gets of its group's ``total`` by ``weight``, at most its ``stop``.
+
+    ``name`` tells the rows of a group apart. With rows in order of their stop
+    over their weight, those that reach it come first, so running sums give the
+    level at which the rest share.
     """
-    by_name = Window.orderBy(F.col("source").asc_nulls_last())
-    by_stop = Window.orderBy(F.col("stop") / F.col("weight"), F.col("source").asc_nulls_last())
+    by_stop = Window.partitionBy(*group).orderBy(F.col("stop") / F.col("weight"), F.col(name).asc_nulls_last())
     earlier = by_stop.rowsBetween(Window.unboundedPreceding, -1)
-    everything = Window.partitionBy()
-    turn = (F.row_number().over(by_name) - 1) % len(weights)
-    weight = F.array(*[F.lit(float(w)) for w in weights])[turn]
+    everything = Window.partitionBy(*group)
     levelled = (
-        sizes.withColumn("weight", weight)
-        .withColumn("stop", F.col("source_size") * F.lit(float(most_copies)))
-        .withColumn("left", F.sum("source_size").over(everything) * share - F.coalesce(F.sum("stop").over(earlier), F.lit(0.0)))
+        rows.withColumn("left", total - F.coalesce(F.sum("stop").over(earlier), F.lit(0.0)))
         .withColumn("sharing", F.sum("weight").over(everything) - F.coalesce(F.sum("weight").over(earlier), F.lit(0.0)))
         .withColumn("level", F.col("left") / F.col("sharing"))
         .withColumn("place", F.row_number().over(by_stop))
     )
-    # The first source that the level does not lift to its stop sets the level of all after it.
+    # The first row that the level does not lift to its stop sets the level of all after it.
     rests = F.col("level") * F.col("weight") < F.col("stop")
     level = F.min_by(F.when(rests, F.col("level")), F.when(rests, F.col("place"))).over(everything)
-    return levelled.select("source", "source_size", F.coalesce(F.least("stop", level * F.col("weight")), F.col("stop")).alias("target"))
+    share = F.coalesce(F.least("stop", level * F.col("weight")), F.col("stop"))
+    return levelled.withColumn("share", share).drop("left", "sharing", "level", "place")
+
+
+def source_targets(sizes: DataFrame, weights: tuple, share: float, most_copies: int) -> DataFrame:
+    """Each source's target in words, from ``source`` and ``source_size`` (one row a source).
+
+    Targets follow the weights but stop at ``most_copies`` times the source's size.
+    """
+    turn = (F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1) % len(weights)
+    weighted = sizes.withColumn("weight", F.array(*[F.lit(float(w)) for w in weights])[turn]).withColumn(
+        "stop", F.col("source_size") * F.lit(float(most_copies))
+    )
+    total = F.sum("source_size").over(Window.partitionBy()) * share
+    return _share_out(weighted, total, [], "source").select("source", "source_size", F.col("share").alias("target"))
+
+
+def expected_copies(classes: DataFrame, sources: DataFrame, most_copies: int) -> DataFrame:
+    """``sources`` with ``expected``, copies of a document by its length class, and ``wanted``.
+
+    ``classes`` has the ``words`` of each ``source`` and ``length_class``,
+    ``sources`` the ``target`` of each source. Over a source's documents, words
+    times expected copies add up to the target; ``wanted`` is the part of it
+    that whole copies do not fill.
+    """
+    targets = sources.select(F.col("source").alias("its_source"), "target")
+    shares = (
+        classes.where("words > 0")
+        .join(targets, F.col("source").eqNullSafe(F.col("its_source")))
+        .withColumn("weight", (F.col("words") * F.col("length_class")).cast("double"))
+        .withColumn("stop", F.col("words") * F.lit(float(most_copies)))
+    )
+    # Rounded, so that a share that is whole but for its last bits is whole.
+    copies = F.round(F.col("share") / F.col("words"), 9)
+    by_source = (
+        _share_out(shares, F.col("target"), ["source"], "length_class")
+        .withColumn("copies", copies)
+        .groupBy(F.col("source").alias("its_source"))
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("length_class", "copies"))).alias("expected"),
+            F.sum((F.col("copies") - F.floor("copies")) * F.col("words")).alias("wanted"),
+        )
+    )
+    return sources.join(by_source, F.col("source").eqNullSafe(F.col("its_source")), "left").drop("its_source")
 
 
 def mix_sources(
@@ -73,6 +118,7 @@ def mix_sources(
     takes the document, 0 to ``most_copies``. Null and empty texts have no words
     and cost nothing. A null source is a source. Draws depend on the id, the
     text and the seed, so reruns agree and rows equal in both are taken alike.
+    Longer documents are taken more often; see ``expected_copies``.
     """
     hashed = F.xxhash64(F.lit(seed), F.col(f"`{id_col}`"), F.col("text"))
     # 52 of the hash's bits, from just above 0 to just below 1.
@@ -83,12 +129,9 @@ def mix_sources(
     slim = scratch_path(docs.sparkSession, "mix")
     drawn.select("source", "size", "draw").write.parquet(slim)
     sized = docs.sparkSession.read.parquet(slim)
-    sources = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most_copies)
-    rate = F.col("target") / F.when(F.col("source_size") > 0, F.col("source_size"))
-    sources = sources.withColumn("certain", F.coalesce(F.floor(rate), F.lit(0))).withColumn(
-        "included", F.coalesce(rate, F.lit(0.0)) - F.col("certain")
-    )
-    sources = sources.withColumn("wanted", F.col("target") - F.col("certain") * F.col("source_size"))
+    classes = _stored(sized.groupBy("source", length_class().alias("length_class")).agg(F.sum("size").alias("words")), "mix-classes")
+    sources = source_targets(classes.groupBy("source").agg(F.sum("words").alias("source_size")), weights, share, most_copies)
+    sources = expected_copies(classes, _stored(sources, "mix-targets"), most_copies)
     cuts = _fill_sources(sized, sources)
     chosen = F.exists("fills", _taken_by) | (F.col("rank") == F.col("closing"))
     return _ranked(drawn, cuts).select(
@@ -101,14 +144,16 @@ def mix_sources(
 
 
 def _ranked(rows: DataFrame, sources: DataFrame) -> DataFrame:
-    """Rows with their source's columns and Pareto rank: random odds over inclusion odds."""
+    """Rows with their source's columns, certain copies and Pareto rank: random odds over inclusion odds."""
     other = sources.withColumnRenamed("source", "its_source")
     odds = F.col("draw") / (1 - F.col("draw"))
-    inclusion = F.when(F.col("included") > 0, F.col("included") / (1 - F.col("included")))
+    included = F.col("copies") - F.col("certain")
     return (
         rows.join(other, F.col("source").eqNullSafe(F.col("its_source")))
-        .drop("its_source")
-        .withColumn("rank", odds / inclusion)
+        .withColumn("copies", F.coalesce(F.try_element_at("expected", length_class()), F.lit(0.0)))
+        .withColumn("certain", F.floor("copies"))
+        .withColumn("rank", odds / F.when(included > 0, included / (1 - included)))
+        .drop("its_source", "expected", "copies")
     )
 
 
