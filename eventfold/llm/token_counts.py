@@ -20,8 +20,8 @@ from eventfold.llm.tasks import text_rows, utf8_bytes, with_text_results
 #: How byte-level BPE of this family cuts text before merging.
 PRE_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-#: Bounds of the frequent table: documents looked at, their longest text, and entries kept.
-SAMPLE_DOCS, SAMPLE_BYTES, FREQUENT = 2_000, 100_000, 50_000
+#: Entries of the frequent table, and the groups of tasks whose counts are merged before all are.
+FREQUENT, MERGE_GROUPS = 50_000, 256
 #: Entries of a worker's cache before it starts anew.
 CACHE_ENTRIES = 500_000
 
@@ -69,13 +69,19 @@ _counters: dict[str, TokenCounter] = {}
 
 
 def frequent_pre_tokens(docs: DataFrame) -> list[str]:
-    """The most frequent pre-tokens of a bounded sample; only speed depends on which they are.
+    """The most frequent pre-tokens of all texts, near enough: only speed depends on which they are.
 
-    Tasks merge fixed-size sketches, so no pre-token is shuffled.
+    Each task counts in a sketch of fixed size. Only sketches are shuffled,
+    and merged in two steps, so that no task receives those of all others.
     """
-    rows = docs.select(F.col("text")).where(F.octet_length("text") <= SAMPLE_BYTES)
-    pieces = rows.limit(SAMPLE_DOCS).select(F.explode(F.regexp_extract_all("text", F.lit(PRE_TOKEN), F.lit(0))).alias("piece"))
-    top = pieces.agg(F.expr(f"approx_top_k(piece, {FREQUENT}, {4 * FREQUENT})").alias("top")).first()["top"]
+    tracked = 4 * FREQUENT
+    pieces = docs.select(
+        (F.spark_partition_id() % MERGE_GROUPS).alias("tasks"),
+        F.explode(F.regexp_extract_all("text", F.lit(PRE_TOKEN), F.lit(0))).alias("piece"),
+    )
+    counted = pieces.groupBy("tasks").agg(F.expr(f"approx_top_k_accumulate(piece, {tracked})").alias("counts"))
+    merged = counted.agg(F.expr(f"approx_top_k_combine(counts, {tracked})").alias("counts"))
+    top = merged.select(F.expr(f"approx_top_k_estimate(counts, {FREQUENT})").alias("top")).first()["top"]
     return [r["item"] for r in top or []]
 
 
