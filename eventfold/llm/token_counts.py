@@ -21,7 +21,7 @@ from eventfold.llm.tasks import text_rows, utf8_bytes, with_text_results
 PRE_TOKEN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 #: Entries of the frequent table, and the groups of tasks whose counts are merged before all are.
-FREQUENT, MERGE_GROUPS = 50_000, 256
+FREQUENT, MERGE_GROUPS = 20_000, 256
 #: Entries of a worker's cache before it starts anew.
 CACHE_ENTRIES = 500_000
 
@@ -74,15 +74,16 @@ def frequent_pre_tokens(docs: DataFrame) -> list[str]:
     Each task counts in a sketch of fixed size. Only sketches are shuffled,
     and merged in two steps, so that no task receives those of all others.
     """
-    tracked = 4 * FREQUENT
+    tracked = 2 * FREQUENT
     pieces = docs.select(
         (F.spark_partition_id() % MERGE_GROUPS).alias("tasks"),
         F.explode(F.regexp_extract_all("text", F.lit(PRE_TOKEN), F.lit(0))).alias("piece"),
     )
     counted = pieces.groupBy("tasks").agg(F.expr(f"approx_top_k_accumulate(piece, {tracked})").alias("counts"))
-    merged = counted.agg(F.expr(f"approx_top_k_combine(counts, {tracked})").alias("counts"))
-    top = merged.select(F.expr(f"approx_top_k_estimate(counts, {FREQUENT})").alias("top")).first()["top"]
-    return [r["item"] for r in top or []]
+    # Grouped by a constant: without a group, a task that has no rows adds an empty count, which cannot be merged.
+    merged = counted.groupBy(F.lit("all")).agg(F.expr(f"approx_top_k_combine(counts, {tracked})").alias("counts"))
+    top = merged.select(F.explode(F.expr(f"approx_top_k_estimate(counts, {FREQUENT})")["item"]).alias("piece"))
+    return [r["piece"] for r in top.collect()]
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
