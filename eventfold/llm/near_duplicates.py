@@ -31,32 +31,38 @@ _ROUNDS = mix(np.arange(1, 2 * BINS + 1, dtype=np.uint64))
 _EMPTY = np.uint64(2**64 - 1)
 
 
-def similarity_sketch(members: np.ndarray) -> np.ndarray:
-    """The 128 bins of a set of 64-bit codes.
+def similarity_sketches(sets: list[np.ndarray]) -> np.ndarray:
+    """The 128 bins of each set of 64-bit codes, one row a set; empty sets have empty bins.
 
     The first 128 rounds place members by hash; the next 128 put all members
     into one bin each, so that even one member fills every bin. Values of an
-    earlier round are smaller.
+    earlier round are smaller. A set takes part until its bins are full.
     """
-    bins = np.full(BINS, _EMPTY)
+    bins = np.full((len(sets), BINS), _EMPTY)
+    members, owners = np.concatenate([np.empty(0, np.uint64), *sets]), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
     for round_, seed in enumerate(_ROUNDS):
         values = mix(members ^ seed)
         ranked = (np.uint64(round_) << np.uint64(55)) | (values >> np.uint64(9))
-        if round_ < BINS:
-            np.minimum.at(bins, (values & np.uint64(BINS - 1)).astype(np.intp), ranked)
-        else:
-            bins[round_ - BINS] = min(bins[round_ - BINS], ranked.min())
-        if not (bins == _EMPTY).any():
+        places = (values & np.uint64(BINS - 1)).astype(np.intp) if round_ < BINS else round_ - BINS
+        np.minimum.at(bins.reshape(-1), owners * BINS + places, ranked)
+        open_ = (bins == _EMPTY).any(axis=1)[owners]
+        members, owners = members[open_], owners[open_]
+        if not len(members):
             break
     return bins
 
 
+def similarity_sketch(members: np.ndarray) -> np.ndarray:
+    """The 128 bins of one set."""
+    return similarity_sketches([members])[0]
+
+
 def band_codes(bins: np.ndarray) -> np.ndarray:
-    """One code per band of four bins; bands at different places have different codes."""
-    bands = bins.reshape(-1, BAND_BINS)
-    codes = np.arange(len(bands), dtype=np.uint64)
-    for column in bands.T:
-        codes = mix(codes ^ column)
+    """One code per band of four bins, for each row of ``bins``; bands at different places have different codes."""
+    bands = bins.reshape(len(bins), -1, BAND_BINS)
+    codes = np.tile(np.arange(bands.shape[1], dtype=np.uint64), (len(bins), 1))
+    for column in range(BAND_BINS):
+        codes = mix(codes ^ bands[:, :, column])
     return codes
 
 
@@ -65,12 +71,10 @@ def _as_longs(codes: np.ndarray) -> np.ndarray:
 
 
 def _coded(texts: list[bytes | None]) -> list[list]:
-    sizes, shapes, bands = [], [], []
-    for members in shingle_sets([t or b"" for t in texts], SHINGLE_WORDS):
-        sizes.append(len(members))
-        shapes.append(hashlib.blake2b(members.tobytes(), digest_size=16).digest())
-        bands.append(_as_longs(band_codes(similarity_sketch(members))) if len(members) else None)
-    return [sizes, shapes, bands]
+    sets = list(shingle_sets([t or b"" for t in texts], SHINGLE_WORDS))
+    shapes = [hashlib.blake2b(members.tobytes(), digest_size=16).digest() for members in sets]
+    bands = _as_longs(band_codes(similarity_sketches(sets)))
+    return [[len(members) for members in sets], shapes, [b if len(m) else None for b, m in zip(bands, sets)]]
 
 
 def _sets(texts: list[bytes | None]) -> list[list]:
@@ -102,8 +106,8 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     named = coded.where("n_shingles > 0").groupBy("shape").agg(F.min("doc_id").alias("node"))
     nodes = stored(named.where("node is not null"), "nodes")
     own = coded.select("shape", F.col("doc_id").alias("node"), "bands").join(nodes, ["shape", "node"])
-    # Repeated rows would cancel each other in the combined hash below.
-    slots = own.select("node", F.explode("bands").alias("band")).distinct()
+    # Repeated rows would cancel each other in the combined hash below; they are dropped while a node is one row.
+    slots = stored(own.dropDuplicates(["shape", "node"]).select("node", F.explode("bands").alias("band")), "slots")
     bands = (
         slots.groupBy("band")
         .agg(

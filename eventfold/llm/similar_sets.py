@@ -13,10 +13,19 @@ Texts around a common passage differ from the hub in words of their own, and
 copies with edits of their own differ in those, so neither meets again. The
 work therefore follows the number of members, not of pairs, and no pair that
 could be alike is left out.
+
+Small groups are compared pair by pair, first by short parity maps: for each of
+some thousand bins, whether an odd number of a set's members fall into it. Two
+sets differ in at least as many members as their maps do in bins, so most pairs
+are ruled out without moving the sets themselves. What remains of many groups is
+the same few nodes, whose sets are then compared once.
 """
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -27,6 +36,8 @@ from eventfold.session import scratch_path
 
 #: Groups of up to so many members are compared pair by pair, inside a task.
 SMALL_GROUP = 256
+#: Bins of a parity map, one bit each.
+PARITY_BINS = 2048
 
 
 def most_differences(size: Column, percent: int) -> Column:
@@ -58,16 +69,23 @@ def _hubs(members: DataFrame, typical: DataFrame) -> DataFrame:
 
 
 def _apart(groups: DataFrame, components: DataFrame, by: list[str]) -> DataFrame:
-    """Members of the groups that more than one component has a part in, with ``n``, the group's size."""
+    """Members of the groups that more than one component has a part in, with ``n``, the group's size.
+
+    Of groups with the same members on the same sides, one is returned.
+    """
     members = groups.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     split = members.groupBy(by).agg(
         F.min("component").alias("low"),
         F.max("component").alias("high"),
         F.min("side").alias("one_side"),
         F.max("side").alias("other_side"),
+        F.min("node").alias("first"),
+        F.max("node").alias("last"),
         F.count("*").alias("n"),
+        F.expr("bit_xor(xxhash64(node, side))").alias("who"),
     )
-    return members.join(split.where("low < high and one_side < other_side").select(*by, "n"), by)
+    once = split.where("low < high and one_side < other_side").groupBy("first", "last", "n", "who").agg(F.min(F.struct(by)).alias("by"))
+    return members.join(once.select("by.*", "n"), by)
 
 
 def _differences(groups: DataFrame, sets: DataFrame) -> DataFrame:
@@ -112,6 +130,62 @@ def _shared_differences(compared: DataFrame, percent: int) -> DataFrame:
     return met.select("hub", "met", F.col("shared.difference").alias("difference"), "node", side.alias("side"))
 
 
+def _parity_maps(sets: DataFrame) -> DataFrame:
+    """``node``, ``size`` and ``parity`` (the map, as bytes) of every set."""
+
+    def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            members = batch.column("members")
+            sizes = np.diff(members.offsets.to_numpy())
+            maps = []
+            for codes in np.split(members.flatten().to_numpy(), np.cumsum(sizes)[:-1])[: len(sizes)]:
+                odd = np.bincount(codes & (PARITY_BINS - 1), minlength=PARITY_BINS) & 1
+                maps.append(np.packbits(odd.astype(np.uint8)).tobytes())
+            columns = [batch.column("node"), pa.array(sizes, pa.int64()), pa.array(maps, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names=["node", "size", "parity"])
+
+    return sets.select("node", "members").mapInArrow(mapped, "node long, size long, parity binary")
+
+
+def _first_reached(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of ``count`` places, the first one that links between ``a`` and ``b`` lead to."""
+    first, before = np.arange(count), None
+    while not np.array_equal(first, before):
+        before = first.copy()
+        np.minimum.at(first, b, first[a])
+        np.minimum.at(first, a, first[b])
+    return first
+
+
+def _possible_in_table(percent: int):
+    """Splits a group into the parts (``part``, ``node``) within which sets may be alike, judged by their parity maps.
+
+    Only pairs from different components and on different sides count. Parts
+    are named by their nodes, so the same part of another group has the same name.
+    """
+
+    def split(table: pa.Table) -> pa.Table:
+        table = table.sort_by("node")
+        nodes, component, side, sizes = (table[c].to_numpy() for c in ("node", "component", "side", "size"))
+        maps = np.frombuffer(b"".join(table["parity"].to_pylist()), np.uint64).reshape(len(nodes), -1)
+        a, b = np.nonzero(np.triu((component[:, None] != component) & (side[:, None] != side), 1))
+        apart = np.zeros(len(a), np.int64)
+        for bins in maps.T:
+            apart += np.bitwise_count(bins[a] ^ bins[b])
+        apart = np.maximum(apart, np.abs(sizes[a] - sizes[b]))
+        possible = (100 + percent) * apart <= (100 - percent) * (sizes[a] + sizes[b])
+        a, b = a[possible], b[possible]
+        first = _first_reached(len(nodes), a, b)
+        parts, members = [], []
+        for part in np.unique(first[a]):
+            own = nodes[first == part]
+            parts += [hashlib.blake2b(own.tobytes(), digest_size=16).digest()] * len(own)
+            members.append(own)
+        return pa.table({"part": pa.array(parts, pa.binary()), "node": np.concatenate([nodes[:0], *members])})
+
+    return split
+
+
 def _links_in_table(percent: int):
     """Verifies all pairs of a group of documents, from how often they share members.
 
@@ -136,11 +210,7 @@ def _links_in_table(percent: int):
             common += held @ held.T
         union = sizes[:, None] + sizes[None, :] - common
         a, b = np.nonzero(np.triu(100 * common >= percent * union, 1))
-        first, before = np.arange(len(nodes)), None
-        while not np.array_equal(first, before):
-            before = first.copy()
-            np.minimum.at(first, b, first[a])
-            np.minimum.at(first, a, first[b])
+        first = _first_reached(len(nodes), a, b)
         linked = np.flatnonzero(first != np.arange(len(nodes)))
         return pa.table({"a": nodes[linked], "b": nodes[first[linked]]})
 
@@ -166,19 +236,23 @@ def links_in_groups(members: DataFrame, sets: DataFrame, percent: int) -> DataFr
     typical = stored(members.groupBy("node").agg(F.count("*").alias("shared")), "typical")
     groups = stored(_hubs(members, typical), "groups-0")
     links = stored(_alike_pairs(groups, sets, percent), "links-0")
+    maps = stored(_parity_maps(sets), "parity")
+    by = ["hub", "met", "difference"]
     step = 0
     while True:
         step += 1
         components = stored(connected_components(links), f"components-{step}")
         with_hubs = groups.unionByName(groups.select("hub", F.col("hub").alias("node")).distinct())
-        apart = _apart(with_hubs.withColumn("side", F.col("node")), components, ["hub"]).where("node <> hub").select("hub", "node")
-        compared = stored(_differences(apart, sets), f"compared-{step}")
-        by = ["hub", "met", "difference"]
+        apart = stored(_apart(with_hubs.withColumn("side", F.col("node")), components, ["hub"]), f"apart-{step}")
+        far = apart.where((F.col("n") > SMALL_GROUP) & (F.col("node") != F.col("hub"))).select("hub", "node")
+        compared = stored(_differences(far, sets), f"compared-{step}")
         met = stored(_apart(_shared_differences(compared, percent), components, by), f"met-{step}")
         large = met.where(F.col("n") > SMALL_GROUP).select(F.struct(by).alias("group"), "node")
         groups = stored(_hubs(large, typical), f"groups-{step}")
-        small = met.where(F.col("n") <= SMALL_GROUP).select(*by, "node").join(sets, "node")
-        inside = small.groupBy(by).applyInArrow(_links_in_table(percent), "a long, b long")
+        whole = apart.withColumns({"met": F.lit(-1), "difference": F.lit(0).cast("long")})
+        small = whole.unionByName(met).where(F.col("n") <= SMALL_GROUP).select(*by, "node", "component", "side").join(maps, "node")
+        possible = small.groupBy(by).applyInArrow(_possible_in_table(percent), "part binary, node long").distinct()
+        inside = possible.join(sets, "node").groupBy("part").applyInArrow(_links_in_table(percent), "a long, b long")
         found = inside.unionByName(_alike_pairs(groups, sets, percent)).distinct()
         for end in ("a", "b"):
             named = components.select(F.col("node").alias(end), F.col("component").alias(f"{end}_component"))

@@ -2,6 +2,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 
 from eventfold.llm import near_duplicates, set_join, similar_sets
 from eventfold.llm.textcodes import mix
@@ -77,6 +78,27 @@ def test_work_follows_the_number_of_documents_around_a_common_passage(spark, mon
     assert compared[800] <= 6 * compared[200]
 
 
+def test_parity_maps_keep_alike_sets_together_and_rule_out_most_others(spark):
+    rng = np.random.default_rng(13)
+    base = [mix(rng.integers(1, 2**62, 300).astype(np.uint64)).view(np.int64) for _ in range(20)]
+    # Nodes 2i and 2i + 1 are alike, and no others.
+    sets = {2 * i + other: codes[20 * other :].tolist() for i, codes in enumerate(base) for other in (0, 1)}
+    df = spark.createDataFrame(list(sets.items()), "node long, members array<long>")
+    maps = {r.node: r for r in similar_sets._parity_maps(df).collect()}
+
+    def parts(nodes):
+        rows = [{"node": n, "component": n, "side": n, "size": maps[n]["size"], "parity": bytes(maps[n].parity)} for n in nodes]
+        found = {}
+        for row in similar_sets._possible_in_table(90)(pa.Table.from_pylist(rows)).to_pylist():
+            found.setdefault(row["part"], set()).add(row["node"])
+        return found
+
+    everywhere = parts(range(40))
+    assert sorted(map(sorted, everywhere.values())) == [[2 * i, 2 * i + 1] for i in range(20)]
+    # Another group with the same two nodes names them alike, so their sets are moved once.
+    assert parts([7, 30, 6, 11]).items() <= everywhere.items()
+
+
 def test_any_allotment_finds_every_pair_within_reach():
     rng = np.random.default_rng(11)
     for _ in range(500):
