@@ -82,14 +82,15 @@ def write_shards(docs: DataFrame, path: str, shards: int, id_col: str = "doc_id"
 
 
 def shard_report(docs: DataFrame, shards: int = 16) -> DataFrame:
-    """Where each document goes: size, checksum, shard, slot, and its shard if there were one more."""
-    records = docs.select(
-        "doc_id",
-        (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
-        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
-    )
-    return shuffle_into_shards(records, shards).select(
-        "row.*",
+    """Where each document goes: size, checksum, shard, slot, and its shard if there were one more.
+
+    Whole documents are shuffled; size and checksum are those of the texts as they stand in their shards.
+    """
+    text = F.col("row.text")
+    return shuffle_into_shards(docs, shards).select(
+        "row.doc_id",
+        (F.coalesce(F.octet_length(text), F.lit(0)) + 1).cast("long").alias("size"),
+        F.crc32(F.coalesce(text, F.lit(""))).alias("text_crc32"),
         F.lit("key").alias("law"),
         "shard",
         "slot",
