@@ -68,3 +68,11 @@ def test_events_stay_the_same_whatever_the_profiles_hold(spark, odd, tmp_path):
     job = jobs.enriched_event_logs(spark, stream, profiles, str(tmp_path / "out"), str(tmp_path / "checkpoint"))
     run_available(job.writers[0])
     assert plain(job.result()).exceptAll(plain(events)).isEmpty() and job.result().count() == events.count()
+
+
+def test_many_profiles_do_not_pass_through_the_driver(spark, odd):
+    events = spark.read.parquet(f"{odd}/event_logs.parquet")
+    profiles = spark.range(60_000).selectExpr("id uid", "'male' gender", "concat('a name of some length ', id) name")
+    joined = jobs.with_profiles(events, profiles)
+    assert joined.count() == events.count()
+    assert "BroadcastExchange" not in joined._jdf.queryExecution().executedPlan().toString()
