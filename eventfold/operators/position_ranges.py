log_to_parquet_by_date: read each batch once and parse each payload once

Symptom: Most of the CPU time went into parsing JSON again and again. On several executors a batch was also read twice, and with ten times the records the job failed with "File already exists".
Evidence: The filter on the decode status was pushed below the decoding and parsed the payload many times per row. Two scans of the kept batch ran at once, before it was in the cache; the plan of the failed write showed twice the real row count and had lost its sort by date.
Fix: Tombstones are left out by their null value before decoding. The seen positions are stored first, by a plan with one scan that fills the cache, and are merged with the earlier ranges once instead of twice.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2827 -> 725 s, shuffle 0.53 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 5.42 -> 4.23 GB, longest task 25 -> 5 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 13360 -> 2885 s, shuffle 3.18 -> 3.18 GB, spill 0.00 -> 0.00 GB, read 28.80 -> 25.81 GB, longest task 70 -> 13 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 3109 -> 826 s, shuffle 0.53 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 5.36 -> 4.23 GB, longest task 32 -> 7 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -27,13 +27,14 @@ def merge_ranges(ranges: DataFrame, keys: list[str]) -> DataFrame:
     return numbered.groupBy(*keys, "_range").agg(F.min("first").alias("first"), F.max("last").alias("last")).drop("_range")
 
 
-def ranges_of(positions: DataFrame, keys: list[str], position: str) -> DataFrame:
-    """The ranges that the positions of each key form; repeated ones count once."""
+def ranges_of(positions: DataFrame, keys: list[str], position: str, known: DataFrame | None = None) -> DataFrame:
+    """The ranges that the positions of each key form, with those of ``known`` ranges if given; repeated ones count once."""
     blocked = positions.select(*keys, F.col(position).alias("_at"), _block(F.col(position)).alias(BLOCK)).distinct()
     row = F.row_number().over(Window.partitionBy(*keys, BLOCK).orderBy("_at"))
     # Consecutive positions are equally far ahead of their row numbers.
     inside = blocked.withColumn("_ahead", F.col("_at") - row).groupBy(*keys, BLOCK, "_ahead")
-    return merge_ranges(inside.agg(F.min("_at").alias("first"), F.max("_at").alias("last")).drop(BLOCK, "_ahead"), keys)
+    ranges = inside.agg(F.min("_at").alias("first"), F.max("_at").alias("last")).drop(BLOCK, "_ahead")
+    return merge_ranges(ranges if known is None else ranges.unionByName(known), keys)
 
 
 def outside_ranges(rows: DataFrame, ranges: DataFrame, keys: list[str], position: str) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from eventfold.operators.position_ranges import merge_ranges, outside_ranges, ranges_of
+from eventfold.operators.position_ranges import outside_ranges, ranges_of
 
 BATCH_COLUMN = "batch_id"
 #: Batches between two stored tables of ``batch_changes``.
@@ -124,16 +124,18 @@ def new_positions(
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.persist()
-        fresh, ranges = batch.dropDuplicates([*keys, position]), ranges_of(batch, keys, position)
         before = _newest_version(spark, f"{path}/seen", f"{BATCH_COLUMN}=", below=batch_id)
-        if before is not None:
-            seen = spark.read.parquet(f"{path}/seen/{BATCH_COLUMN}={before}")
+        seen = None if before is None else spark.read.parquet(f"{path}/seen/{BATCH_COLUMN}={before}")
+        # The ranges scan the batch in one place, and so fill the cache. The rows scan it in two: run
+        # first, both would read the input, and the plan could rest on row counts that are not complete.
+        ranges = ranges_of(batch, keys, position, seen)
+        ranges.write.mode("overwrite").parquet(f"{path}/seen/{BATCH_COLUMN}={batch_id}")
+        fresh = batch.dropDuplicates([*keys, position])
+        if seen is not None:
             fresh = outside_ranges(fresh, seen, keys, position)
-            ranges = merge_ranges(ranges.unionByName(seen), keys)
         stored = (rows(fresh) if rows else fresh).withColumn(BATCH_COLUMN, F.lit(batch_id))
         writer = stored.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(*(partition_by or []), BATCH_COLUMN).parquet(f"{path}/rows")
-        ranges.write.mode("overwrite").parquet(f"{path}/seen/{BATCH_COLUMN}={batch_id}")
         batch.unpersist()
 
     return df.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)

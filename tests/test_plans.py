@@ -8,6 +8,7 @@ import pytest
 
 from eventfold.plans import accounts, actions, event_logs, logs, people, profiles, sessions, words
 from eventfold.sources.tables import read_table
+from eventfold.streaming import jobs
 from tests.conftest import data_root
 
 
@@ -105,8 +106,12 @@ def _quarantine(spark, tables):
     return logs.quarantine(read_table(spark, tables, "log_records"))
 
 
+def _sorted_records(spark, tables):
+    return jobs._sorted_records(read_table(spark, tables, "log_records"))
+
+
 @pytest.mark.parametrize(
-    "job", [logs.log_to_session_totals, _quarantine, sessions.session_totals], ids=lambda j: j.__name__
+    "job", [logs.log_to_session_totals, _quarantine, _sorted_records, sessions.session_totals], ids=lambda j: j.__name__
 )
 def test_payloads_are_parsed_once(spark, tables, job):
     """The parse sits in one node's output projection: never in a filter, never twice."""

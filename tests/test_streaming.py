@@ -285,3 +285,31 @@ def test_malformed_records_are_quarantined_once(spark):
     _drop_last_commit(land.checkpoint)
     job = land.run(jobs.log_to_parquet_by_date)
     assert [r.offset for r in job.quarantine().collect()] == [3] and job.result().count() == 0
+
+
+def test_positions_are_stored_before_the_rows_are_planned(spark):
+    from eventfold.sinks.streams import new_positions, path_exists
+
+    land, stored = Landing(spark, "positions-first", LOG_RECORD), []
+
+    def ingest(spark, records, out, checkpoint):
+        def rows(fresh):
+            stored.append(path_exists(spark, f"{out}/seen/batch_id={len(stored)}/_SUCCESS"))
+            return fresh
+
+        return jobs.StreamJob([new_positions(records, out, checkpoint, jobs.LOG_PARTITION, "offset", rows)], None)
+
+    land.add([_record(b"a", b"1", 1)])
+    land.add([_record(b"a", b"1", 1), _record(b"a", b"1", 2)])
+    land.run(ingest)
+    assert stored == [True, True]
+    assert sorted(r.offset for r in spark.read.parquet(f"{land.out}/rows").collect()) == [1, 2]
+
+
+def test_records_without_a_position_are_stored_once_a_batch(spark):
+    ok = b'{"guid":1,"sessionId":"s","eventId":"view","timeStamp":5,"eventInfo":{}}'
+    land = Landing(spark, "no-position", LOG_RECORD)
+    for _ in range(3):
+        land.add([_record(b"1", ok, None), _record(b"1", ok, None), _record(b"1", ok, 7), _record(b"1", ok, 8, None)])
+    rows = land.run(jobs.log_to_parquet_by_date).result().collect()
+    assert bag((r.partition, r.offset) for r in rows) == bag([(0, None)] * 3 + [(None, 8)] * 3 + [(0, 7)])
