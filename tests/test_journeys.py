@@ -76,3 +76,12 @@ def test_many_profiles_do_not_pass_through_the_driver(spark, odd):
     joined = jobs.with_profiles(events, profiles)
     assert joined.count() == events.count()
     assert "BroadcastExchange" not in joined._jdf.queryExecution().executedPlan().toString()
+
+
+def test_profiles_are_reduced_to_one_a_user_only_once(spark, odd):
+    events = spark.read.parquet(f"{odd}/event_logs.parquet")
+    profiles = spark.range(2000).selectExpr("id % 500 uid", "'male' gender", "string(id) name")
+    for limit in (jobs.BROADCAST_BYTES, 0):
+        joined = jobs.with_profiles(events, profiles, broadcast_bytes=limit)
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "Join" in plan and "Aggregate" not in plan and "Range" not in plan
