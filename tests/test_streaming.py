@@ -313,3 +313,15 @@ def test_records_without_a_position_are_stored_once_a_batch(spark):
         land.add([_record(b"1", ok, None), _record(b"1", ok, None), _record(b"1", ok, 7), _record(b"1", ok, 8, None)])
     rows = land.run(jobs.log_to_parquet_by_date).result().collect()
     assert bag((r.partition, r.offset) for r in rows) == bag([(0, None)] * 3 + [(None, 8)] * 3 + [(0, 7)])
+
+
+def test_latest_numbers_are_found_without_sorting(spark):
+    from eventfold.sinks.streams import read_latest
+
+    out = scratch_path(spark, "latest")
+    for batch, rows in enumerate(([(1, 5, 1), (None, 1, 2), (2, 9, None)], [(1, None, 3), (3, 0, 0)])):
+        spark.createDataFrame(rows, "k int, n long, m long").write.parquet(f"{out}/batch_id={batch}")
+    found = read_latest(spark, out, ["k"])
+    assert found.columns == ["k", "n", "m"]
+    assert bag(found.collect()) == bag([(1, None, 3), (None, 1, 2), (2, 9, None), (3, 0, 0)])
+    assert "SortAggregate" not in found._jdf.queryExecution().executedPlan().toString()
