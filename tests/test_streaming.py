@@ -325,3 +325,15 @@ def test_latest_numbers_are_found_without_sorting(spark):
     assert found.columns == ["k", "n", "m"]
     assert bag(found.collect()) == bag([(1, None, 3), (None, 1, 2), (2, 9, None), (3, 0, 0)])
     assert "SortAggregate" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_word_counts_go_on_after_a_restart_without_a_count_of_all_keys(spark):
+    from eventfold.streaming.runner import COUNT_KEYS_CONF
+
+    land = Landing(spark, "words", TEXT_LINE, fmt="text")
+    land.add([("a b a",), ("",)])
+    land.run(jobs.word_counts)
+    land.add([("a  c",)])
+    found = land.run(jobs.word_counts).result()
+    assert {r.word: r["count"] for r in found.collect()} == {"a": 3, "b": 1, "c": 1}
+    assert spark.conf.get(COUNT_KEYS_CONF) == "false"
